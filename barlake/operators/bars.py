@@ -19,6 +19,15 @@ BAR_COLUMNS = ("date",) + VALUE_COLUMNS
 BAR_SCHEMA_DDL = (
     "date date, ticker string, open double, high double, low double, close double, volume bigint"
 )
+RAW_BAR_FIELDS = (
+    ("date", "string"),
+    ("ticker", "string"),
+    ("open", "double"),
+    ("high", "double"),
+    ("low", "double"),
+    ("close", "double"),
+    ("volume", "bigint"),
+)
 RAW_BAR_SCHEMA_DDL = (
     "date string, ticker string, open double, high double, low double, close double, volume bigint"
 )

@@ -51,6 +51,12 @@ FROM ({AVG_DAILY_RETURN_SQL}) a
 """
 
 
+# The per-date average as stored in a database table: date as ISO text.
+AVG_RETURN_AS_TEXT_SQL = f"""
+SELECT strftime(date, '%Y-%m-%d') AS date, avg_daily_return FROM ({AVG_DAILY_RETURN_SQL}) a
+"""
+
+
 def returns_with_market_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Each dated bar's return beside the market average of its date."""
     return market.returns_with_market_avg(Tables(spark, folder).bars())

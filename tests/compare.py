@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -16,7 +17,9 @@ def _norm(v):
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, (pd.Timestamp,)):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if v is pd.NaT:
         return None
     if isinstance(v, np.generic):
