@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -67,3 +69,16 @@ def assert_same_rows(left, right, tol: float = 1e-9, max_bad: int = 0):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
     assert len(bad) <= max_bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+
+
+TABLES = ("daily_bars", "trade_prints", "bar_corrections", "listings", "csv_bar_lines")
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -1,14 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from barlake.session import build_session
 
-TABLES = ("daily_bars", "trade_prints", "bar_corrections", "listings", "csv_bar_lines")
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -48,13 +44,3 @@ def sf_tiny():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

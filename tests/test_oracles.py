@@ -5,8 +5,7 @@ import importlib
 
 import pytest
 
-from compare import assert_same_rows, duck_rows, spark_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for, duck_rows, spark_rows
 
 MODULES = ("market_jobs", "quality_jobs", "series_jobs", "model_jobs", "feed_jobs")
 
