@@ -18,9 +18,15 @@ ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_bar_date(col: Column | str) -> Column:
-    """Strictly parse ISO text into a DateType column; junk gives NULL."""
+    """Strictly parse ISO text into a DateType column; junk gives NULL.
+
+    Once the text has the exact ``dddd-dd-dd`` shape, Spark's own string-to-date
+    cast reads it (it checks the calendar, so ``2019-02-30`` fails and
+    ``try_cast`` turns that into NULL). The cast avoids a pattern formatter
+    per row, which costs several times more.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, ISO_DATE_PATTERN))
+    return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date"))
 
 
 def date_text(col: Column | str) -> Column:

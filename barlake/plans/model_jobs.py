@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barlake.operators import features, models, series
 from barlake.plans.catalog import Tables
 from barlake.plans.series_jobs import SMA_ROWS_SQL
+from barlake.session import cut_lineage
 
 DEFAULT_SEED = 42
 
@@ -101,7 +102,7 @@ def build_forecast(bars: DataFrame, seed: int = DEFAULT_SEED, n: int = series.SM
     """The forecast plan: moving-average table, ticker encoder on all rows,
     hashed 75 / 25 split, fit, in-sample and held-out metrics, and one
     forecast per ticker from its current moving average."""
-    sma = series.sma_rows(bars, n)
+    sma = cut_lineage(series.sma_rows(bars, n))
     encodings = features.ticker_encodings(sma)
     split = _split_sma(sma, seed)
     train = split.where(F.col("split") == "train")
@@ -148,13 +149,16 @@ class DirectionRun:
 def build_direction_classifier(bars: DataFrame, seed: int = DEFAULT_SEED) -> DirectionRun:
     """Label, index labels on all labelled rows, split 70 / 30, fit, score, evaluate."""
     labelled = series.labelled_bars(bars)
-    priced = labelled.where(
-        F.col("open").isNotNull()
-        & F.col("high").isNotNull()
-        & F.col("low").isNotNull()
-        & F.col("close").isNotNull()
-        & F.col("direction").isNotNull()
-    ).select("ticker", "date", "open", "high", "low", "close", "direction")
+    # The labelled rows feed the index, the fit and the scoring: computed once.
+    priced = cut_lineage(
+        labelled.where(
+            F.col("open").isNotNull()
+            & F.col("high").isNotNull()
+            & F.col("low").isNotNull()
+            & F.col("close").isNotNull()
+            & F.col("direction").isNotNull()
+        ).select("ticker", "date", "open", "high", "low", "close", "direction")
+    )
     index = features.direction_index(priced)
     # At most three labels reach the driver, in index order.
     labels = [r["direction"] for r in index.orderBy("direction_index").select("direction").collect()]

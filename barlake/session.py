@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -81,3 +81,15 @@ def work_root(spark: SparkSession, job: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+
+    Used where one expensive intermediate table (the labelled bars, the
+    moving-average table) feeds several jobs: it is computed once, later jobs
+    read the checkpoint, and a lost executor re-reads files instead of
+    recomputing the windows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
