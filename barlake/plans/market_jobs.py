@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.dates import date_text
-from barlake.operators import market
+from barlake.operators import market, series
 from barlake.plans.catalog import Tables
+from barlake.plans.series_jobs import CURRENT_SMA_SQL
 from barlake.plans.sql_text import duck_return, duck_round, typed_bars_sql
 
 _BARS = typed_bars_sql()
@@ -154,8 +155,17 @@ GROUP BY l.exchange, b.date
 
 def ticker_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per ticker: bars, date range, traded value, volatility, current SMA."""
-    from barlake.operators import series
-
     bars = Tables(spark, folder).bars()
     return market.ticker_summary(bars, series.current_sma(series.sma_rows(bars)))
 
+
+TICKER_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT ticker, CAST(count(*) AS BIGINT) AS bars, min(date) AS first_date, max(date) AS last_date,
+         {duck_round('(CASE WHEN count(volume) = 0 THEN NULL ELSE sum(close * volume) / count(volume) END) / 1000.0', 2)}
+           AS avg_traded_value_k,
+         stddev_samp({duck_return()}) * sqrt((SELECT count(DISTINCT date) FROM {_BARS} d)) AS annualized_volatility
+  FROM {_BARS} b WHERE ticker IS NOT NULL GROUP BY ticker)
+SELECT p.*, c.current_sma FROM p LEFT JOIN ({CURRENT_SMA_SQL}) c ON p.ticker = c.ticker
+"""
+

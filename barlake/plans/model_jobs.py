@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import features, models, series
 from barlake.plans.catalog import Tables
-from barlake.plans.series_jobs import SMA_ROWS_SQL
+from barlake.plans.series_jobs import CURRENT_SMA_SQL, SMA_ROWS_SQL, TICKER_INDEX_SQL, duck_split
 from barlake.session import cut_lineage
 
 DEFAULT_SEED = 42
@@ -72,6 +72,14 @@ def training_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return models.regression_metrics(scored).select("rmse", "r2", "rows")
 
 
+TRAINING_METRICS_SQL = f"""
+SELECT sqrt(avg(residual * residual)) AS rmse,
+       1 - sum(residual * residual) / (var_pop(close) * count(*)) AS r2,
+       CAST(count(*) AS BIGINT) AS rows
+FROM ({TRAINING_RESIDUALS_SQL}) r
+"""
+
+
 def predict_close(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out predictions of the model fitted on a 75% split."""
     split = _split_sma(_sma(spark, folder), seed)
@@ -80,6 +88,23 @@ def predict_close(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     return models.predict_close(test, coef).select("ticker", "date", "close", "sma", "prediction")
 
 
+_SPLIT_SMA = f"(SELECT *, {duck_split(DEFAULT_SEED, 0.75)} AS split FROM ({SMA_ROWS_SQL}) s)"
+_TRAIN_WITHIN = f"""
+(SELECT ticker, count(*) AS n, avg(sma) AS mx, avg(close) AS my,
+        covar_pop(sma, close) AS cxy, var_pop(sma) AS vxx
+ FROM {_SPLIT_SMA} t WHERE split = 'train' GROUP BY ticker)
+"""
+_TRAIN_SLOPE = (
+    f"(SELECT CASE WHEN sum(vxx * n) = 0 THEN NULL ELSE sum(cxy * n) / sum(vxx * n) END FROM {_TRAIN_WITHIN} w)"
+)
+
+PREDICT_CLOSE_SQL = f"""
+SELECT s.ticker, s.date, s.close, s.sma, {_TRAIN_SLOPE} * s.sma + (w.my - {_TRAIN_SLOPE} * w.mx) AS prediction
+FROM {_SPLIT_SMA} s LEFT JOIN {_TRAIN_WITHIN} w ON s.ticker = w.ticker
+WHERE s.split = 'test'
+"""
+
+
 def regression_metrics(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out RMSE and R squared of the model fitted on a 75% split."""
     scored = predict_close(spark, folder, seed)
@@ -88,6 +113,14 @@ def regression_metrics(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
     )
 
 
+REGRESSION_METRICS_SQL = f"""
+SELECT sqrt(avg((close - prediction) * (close - prediction))) AS rmse,
+       1 - sum((close - prediction) * (close - prediction)) / (var_pop(close) * count(*)) AS r2,
+       CAST(count(*) AS BIGINT) AS test_rows
+FROM ({PREDICT_CLOSE_SQL}) p
+"""
+
+
 @dataclass
 class Forecast:
     """Result of the next-day forecast plan."""
@@ -127,6 +160,17 @@ def next_day_forecast(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
     return build_forecast(Tables(spark, folder).bars(), seed).forecast
 
 
+NEXT_DAY_FORECAST_SQL = f"""
+WITH e AS (SELECT ticker, ticker_index,
+                  list_transform(range(0, k - 1), lambda i: CASE WHEN i = ticker_index THEN 1.0 ELSE 0.0 END::DOUBLE)
+                    AS ticker_encoded
+           FROM (SELECT *, count(*) OVER () AS k FROM ({TICKER_INDEX_SQL}) t) x)
+SELECT e.ticker, e.ticker_encoded, c.current_sma,
+       {_TRAIN_SLOPE} * c.current_sma + (w.my - {_TRAIN_SLOPE} * w.mx) AS predicted_close
+FROM e JOIN ({CURRENT_SMA_SQL}) c ON e.ticker = c.ticker LEFT JOIN {_TRAIN_WITHIN} w ON e.ticker = w.ticker
+"""
+
+
 def attach_forecast_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct ticker table joined with each ticker's current average by ticker."""
     sma = _sma(spark, folder)
@@ -136,6 +180,12 @@ def attach_forecast_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ATTACH_FORECAST_BY_TICKER_SQL = f"""
+SELECT t.ticker, t.ticker_index, c.current_sma
+FROM ({TICKER_INDEX_SQL}) t JOIN ({CURRENT_SMA_SQL}) c ON t.ticker = c.ticker
+"""
+
+
 # -------------------------------------------------------- direction model
 
 

@@ -235,7 +235,7 @@ def direction_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
     )
 
 
-def _duck_split(seed: int, fraction: float) -> str:
+def duck_split(seed: int, fraction: float) -> str:
     cut = int(round(fraction * 10000))
     return (
         f"CASE WHEN CAST(('0x' || substr(md5(concat_ws('|', '{seed}', ticker, CAST(date AS VARCHAR))), 1, 8)) "
@@ -243,7 +243,7 @@ def _duck_split(seed: int, fraction: float) -> str:
     )
 
 
-DIRECTION_SPLIT_SQL = f"SELECT ticker, date, {_duck_split(42, 0.7)} AS split FROM {_LABELLED} l"
+DIRECTION_SPLIT_SQL = f"SELECT ticker, date, {duck_split(42, 0.7)} AS split FROM {_LABELLED} l"
 
 
 def regression_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
@@ -254,4 +254,4 @@ def regression_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     )
 
 
-REGRESSION_SPLIT_SQL = f"SELECT ticker, date, {_duck_split(42, 0.75)} AS split FROM ({SMA_ROWS_SQL}) s"
+REGRESSION_SPLIT_SQL = f"SELECT ticker, date, {duck_split(42, 0.75)} AS split FROM ({SMA_ROWS_SQL}) s"
