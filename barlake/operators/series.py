@@ -15,6 +15,11 @@ with a per-partition top-n (``WindowGroupLimit``) before any shuffle, and
 attached to the following buckets by an equi-join. A heavily traded symbol is
 thus spread over as many tasks as it has buckets, and the side table grows
 with ``n`` times the number of buckets, not with the data.
+
+Splitting costs a second pass over the bars, so by default (``bucket="auto"``)
+it is used only when one aggregation over the ticker column finds a ticker
+larger than ``barlake.series.maxRowsPerTicker`` rows (Spark conf, default
+two million); otherwise one window partition per ticker is the cheaper plan.
 """
 
 from __future__ import annotations
@@ -29,6 +34,11 @@ from barlake.operators.bars import BAR_COLUMNS, keyed_bars
 ORDER_COLUMNS = ("date", "close", "open", "high", "low", "volume")
 SMA_WINDOW = 10
 
+# With bucket="auto", a ticker holding more rows than this is split into
+# calendar buckets; below it one window partition per ticker is cheaper.
+MAX_ROWS_PER_TICKER_CONF = "barlake.series.maxRowsPerTicker"
+DEFAULT_MAX_ROWS_PER_TICKER = 2_000_000
+
 _BUCKETS = {
     "year": lambda: F.year("date"),
     "month": lambda: F.year("date") * 100 + F.month("date"),
@@ -45,12 +55,25 @@ def ticker_window(desc: bool = False):
     return Window.partitionBy("ticker").orderBy(*_order(desc))
 
 
+def choose_bucket(bars: DataFrame, bucket: str | None) -> str | None:
+    """Resolve ``bucket="auto"``: split by year only if some ticker is too large.
+
+    The check is one aggregation over the ticker column (combined map-side)
+    returning a single number, the largest ticker's row count.
+    """
+    if bucket != "auto":
+        return bucket
+    limit = int(bars.sparkSession.conf.get(MAX_ROWS_PER_TICKER_CONF, str(DEFAULT_MAX_ROWS_PER_TICKER)))
+    largest = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return "year" if largest is not None and largest > limit else None
+
+
 def ordered_lags(
     bars: DataFrame,
     value: str,
     n: int,
     prefix: str = "lag_",
-    bucket: str | None = "year",
+    bucket: str | None = "auto",
     marker: str | None = None,
 ) -> DataFrame:
     """Add ``{prefix}1 .. {prefix}n``: ``value`` k rows earlier in the ticker.
@@ -60,10 +83,12 @@ def ordered_lags(
     is true when the row has a previous row at all (so a NULL value and "no
     previous row" can be told apart). ``bucket=None`` uses a single window per
     ticker; "year" or "month" split each ticker's series as described in the
-    module notes. Both give the same rows.
+    module notes; "auto" splits by year only when a ticker exceeds
+    ``barlake.series.maxRowsPerTicker`` rows. All give the same rows.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
+    bucket = choose_bucket(bars, bucket)
     if bucket is None:
         w = ticker_window()
         out = bars.select(
@@ -108,7 +133,7 @@ def ordered_lags(
     return out.where(~F.col("_context")).drop("_bucket", "_context")
 
 
-def prev_close(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
+def prev_close(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
     """Keyed bars plus ``prev_close``: the previous row's close, 0 on a ticker's first row.
 
     A NULL or NaN previous close is kept as it is; only "no previous row" is 0.
@@ -126,14 +151,14 @@ def require_prev_close(with_prev: DataFrame) -> DataFrame:
     return with_prev.where(F.col("prev_close").isNotNull() & (F.col("prev_close") != 0))
 
 
-def labelled_bars(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
+def labelled_bars(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
     """Bars with a usable previous close and their UP / DOWN / UNCHANGED label."""
     return require_prev_close(prev_close(bars, bucket)).withColumn(
         "direction", price_direction("close", "prev_close")
     )
 
 
-def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year") -> DataFrame:
+def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "auto") -> DataFrame:
     """Each bar with its n preceding closes; only complete rows are kept.
 
     A row needs its date, ticker, close and all n lags non-NULL and not NaN,
@@ -149,7 +174,7 @@ def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year"
     return lagged.where(complete).select("date", "ticker", *needed)
 
 
-def sma_rows(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year") -> DataFrame:
+def sma_rows(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "auto") -> DataFrame:
     """The moving-average table: complete lag rows plus ``sma``, the mean of the n lags.
 
     The current close is excluded from its own average.
@@ -183,7 +208,7 @@ def current_sma_global(sma: DataFrame, n: int = SMA_WINDOW) -> DataFrame:
     return newest.groupBy("ticker").agg(F.avg("close").alias("current_sma"))
 
 
-def direction_counts(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
+def direction_counts(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
     """UP / DOWN / UNCHANGED counts per ticker over rows with all four prices."""
     labelled = labelled_bars(bars, bucket)
     priced = labelled.where(

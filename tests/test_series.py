@@ -98,3 +98,16 @@ def test_windows_are_partitioned(spark, sf_small):
 
     plan = series_jobs.trailing_sma(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_auto_bucket_splits_only_large_tickers(spark, sf_small):
+    bars = Tables(spark, sf_small).bars()
+    assert series.choose_bucket(bars, "auto") is None
+    spark.conf.set(series.MAX_ROWS_PER_TICKER_CONF, "100")
+    try:
+        assert series.choose_bucket(bars, "auto") == "year"
+        split = series.close_lags(bars)
+    finally:
+        spark.conf.unset(series.MAX_ROWS_PER_TICKER_CONF)
+    plain = series.close_lags(bars, bucket=None)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
