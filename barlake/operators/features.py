@@ -48,7 +48,8 @@ def one_hot(index: DataFrame, index_col: str, size_col: str, out_col: str) -> Da
 def ticker_encodings(sma: DataFrame) -> DataFrame:
     """Per ticker of the moving-average table: n, ticker_index and ticker_encoded."""
     idx = frequency_index(sma, "ticker", "ticker_index")
-    k = idx.select(F.count(F.lit(1))).scalar()
+    # k, the number of tickers, counted over the (small) index table itself.
+    k = F.count(F.lit(1)).over(Window.partitionBy())
     return one_hot(idx.withColumn("_k", k), "ticker_index", "_k", "ticker_encoded").drop("_k")
 
 

@@ -153,32 +153,44 @@ def correlation_matrix(bars: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
 
 
 def bar_quality_report(raw: DataFrame) -> DataFrame:
-    """One row of defect counts over the raw feed.
-
-    The feed is first grouped by all seven columns (NULLs equal, NaN equal),
-    which both counts repeated rows and shrinks the data before the other
-    counts; the key counts then group those groups by (ticker, parsed date).
+    """One row of defect counts over the raw feed, in one job.
+
+    The feed is grouped by all seven columns (NULLs equal, NaN equal), then
+    those groups by the key (ticker, parsed date), then everything into one
+    row. Each level is combined map-side, so a very large group of copies or
+    a crowded key costs one partial row per partition. Per key the job keeps
+    the row count, the number of distinct rows and the defect counts; the last
+    level sums them, counting repeated rows as rows minus distinct rows and
+    repeated-key rows over keys (both parts present) held by several rows.
     """
     cols = list(raw.columns)
-    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     w = F.col("_copies")
-    parsed = parse_bar_date("date")
-    counts = groups.agg(
-        F.sum(w).alias("total_rows"),
-        F.sum(F.when(_all_null(VALUE_COLUMNS), w).otherwise(0)).alias("all_null_rows"),
-        F.sum(F.when(_any_null(cols) | _any_nan(PRICE_COLUMNS), w).otherwise(0)).alias("incomplete_rows"),
-        F.sum(F.when(parsed.isNull(), w).otherwise(0)).alias("bad_date_rows"),
-        F.sum(F.when(F.col("open") == 0, w).otherwise(0)).alias("zero_open_rows"),
-        F.sum(w - 1).alias("duplicate_rows"),
-    )
-    key_rows = (
-        groups.withColumn("_date", parsed)
-        .where(F.col("ticker").isNotNull() & F.col("_date").isNotNull())
+    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, w).otherwise(0))
+
+    per_key = (
+        groups.withColumn("_date", parse_bar_date("date"))
         .groupBy("ticker", "_date")
-        .agg(F.sum(w).alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .agg(F.coalesce(F.sum("_rows"), F.lit(0)))
-        .scalar()
+        .agg(
+            F.sum(w).alias("_rows"),
+            F.count(F.lit(1)).alias("_distinct"),
+            weighted(_all_null(VALUE_COLUMNS)).alias("_all_null"),
+            weighted(_any_null(cols) | _any_nan(PRICE_COLUMNS)).alias("_incomplete"),
+            weighted(F.col("_date").isNull()).alias("_bad_date"),
+            weighted(F.col("open") == 0).alias("_zero_open"),
+        )
+    )
+    repeated_key = F.col("ticker").isNotNull() & F.col("_date").isNotNull() & (F.col("_rows") > 1)
+    totals = per_key.agg(
+        F.sum("_rows").alias("total_rows"),
+        F.sum("_all_null").alias("all_null_rows"),
+        F.sum("_incomplete").alias("incomplete_rows"),
+        F.sum("_bad_date").alias("bad_date_rows"),
+        F.sum("_zero_open").alias("zero_open_rows"),
+        F.sum(F.col("_rows") - F.col("_distinct")).alias("duplicate_rows"),
+        F.sum(F.when(repeated_key, F.col("_rows")).otherwise(0)).alias("duplicate_key_rows"),
     )
     out = [
         "total_rows",
@@ -187,11 +199,9 @@ def bar_quality_report(raw: DataFrame) -> DataFrame:
         "bad_date_rows",
         "zero_open_rows",
         "duplicate_rows",
+        "duplicate_key_rows",
     ]
-    return counts.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out],
-        key_rows.cast("long").alias("duplicate_key_rows"),
-    )
+    return totals.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out])
 
 
 def duplicate_key_stats(bars: DataFrame) -> DataFrame:
