@@ -9,7 +9,7 @@ still combined map-side rather than sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import parse_bar_date
@@ -236,3 +236,37 @@ def split_unknown_tickers(bars: DataFrame, listings: DataFrame) -> tuple[DataFra
     listed = bars.join(symbols, "ticker", "left_semi").select(*bars.columns)
     unknown = bars.join(symbols, "ticker", "left_anti").select(*bars.columns)
     return listed, unknown
+
+
+def session_gaps(bars: DataFrame) -> DataFrame:
+    """Sessions each ticker is missing between its first and last bar.
+
+    The market calendar is the set of dates on which any ticker has a bar.
+    Each calendar date gets its position (a ranking over one row per date,
+    which the calendar bounds); a ticker's span in sessions is the difference
+    of the positions of its first and last dates plus one. Missing sessions
+    are the span minus the distinct dates the ticker has a bar on: halts and
+    feed gaps that the per-ticker lag windows step over silently.
+    """
+    dated = bars.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
+    calendar = dated.select("date").distinct()
+    position = calendar.withColumn("_pos", F.row_number().over(Window.orderBy("date")))
+    spans = dated.groupBy("ticker").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("sessions_with_bars"),
+    )
+    first = position.select(F.col("date").alias("first_date"), F.col("_pos").alias("_first"))
+    last = position.select(F.col("date").alias("last_date"), F.col("_pos").alias("_last"))
+    return (
+        spans.join(first, "first_date", "inner")
+        .join(last, "last_date", "inner")
+        .select(
+            "ticker",
+            "first_date",
+            "last_date",
+            (F.col("_last") - F.col("_first") + 1).cast("long").alias("sessions"),
+            F.col("sessions_with_bars").cast("long"),
+            (F.col("_last") - F.col("_first") + 1 - F.col("sessions_with_bars")).cast("long").alias("missing_sessions"),
+        )
+    )

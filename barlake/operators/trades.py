@@ -79,3 +79,24 @@ def top_trade_tickers(trades: DataFrame, k: int = 10) -> DataFrame:
     per (ticker, trade) after redelivery removal and one per ticker after.
     """
     return trade_counts(trades).orderBy(F.desc("trades"), F.asc_nulls_last("ticker")).limit(k)
+
+
+def daily_vwap(trades: DataFrame) -> DataFrame:
+    """Volume-weighted average price per (ticker, UTC date) from distinct trades.
+
+    ``sum(price * size) / sum(size)`` over trades with a price and a size;
+    NULL when the day's sizes sum to zero. Also the day's volume and trade
+    count, as in the daily bars built from the same prints.
+    """
+    distinct = trades.dropDuplicates(["trade_id"])
+    usable = distinct.where(F.col("price").isNotNull() & F.col("size").isNotNull())
+    return (
+        usable.withColumn("date", utc_date("ts", _session_tz(trades)))
+        .groupBy("ticker", "date")
+        .agg(
+            F.try_divide(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"),
+            F.sum("size").cast("long").alias("volume"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+        .select("date", "ticker", "vwap", "volume", "trades")
+    )

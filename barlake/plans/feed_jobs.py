@@ -97,3 +97,20 @@ def approx_return_quantiles(spark: SparkSession, folder: str, relative_error: fl
 def approx_tickers_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct tickers per date and the exact bar count."""
     return sketches.tickers_per_day(Tables(spark, folder).bars())
+
+
+def daily_vwap(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted average price per ticker and UTC date from trade prints."""
+    return trades.daily_vwap(Tables(spark, folder).trade_prints())
+
+
+DAILY_VWAP_SQL = """
+WITH d AS (SELECT trade_id, any_value(ticker) AS ticker, any_value(ts) AS ts,
+                  any_value(price) AS price, any_value(size) AS size
+           FROM trade_prints GROUP BY trade_id)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS date, ticker,
+       CASE WHEN sum(size) = 0 THEN NULL ELSE sum(price * size) / sum(size) END AS vwap,
+       CAST(sum(size) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS trades
+FROM d WHERE price IS NOT NULL AND size IS NOT NULL
+GROUP BY ALL
+"""

@@ -205,3 +205,18 @@ def load_bar_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOAD_BAR_TABLE_SQL = "SELECT * FROM daily_bars"
+
+
+def session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the market sessions missing between its first and last bar."""
+    return quality.session_gaps(Tables(spark, folder).bars())
+
+
+SESSION_GAPS_SQL = f"""
+WITH b AS (SELECT * FROM {_BARS} x WHERE date IS NOT NULL AND ticker IS NOT NULL),
+cal AS (SELECT date, row_number() OVER (ORDER BY date) AS pos FROM (SELECT DISTINCT date FROM b) d),
+s AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n FROM b GROUP BY ticker)
+SELECT s.ticker, s.first_date, s.last_date, CAST(l.pos - f.pos + 1 AS BIGINT) AS sessions,
+       CAST(s.n AS BIGINT) AS sessions_with_bars, CAST(l.pos - f.pos + 1 - s.n AS BIGINT) AS missing_sessions
+FROM s JOIN cal f ON s.first_date = f.date JOIN cal l ON s.last_date = l.date
+"""
