@@ -20,10 +20,18 @@ Splitting costs a second pass over the bars, so by default (``bucket="auto"``)
 it is used only when one aggregation over the ticker column finds a ticker
 larger than ``barlake.series.maxRowsPerTicker`` rows (Spark conf, default
 two million); otherwise one window partition per ticker is the cheaper plan.
+
+Repeats. A bucket cannot split one (ticker, date) key. When one key holds
+more than ``barlake.series.maxRowsPerKey`` rows (a large group of identical
+copies), the windows run over distinct rows with their copy counts (combined
+map-side) and the copies are expanded afterwards, in chunks spread over
+tasks (``_collapsed_lags``).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +46,12 @@ SMA_WINDOW = 10
 # calendar buckets; below it one window partition per ticker is cheaper.
 MAX_ROWS_PER_TICKER_CONF = "barlake.series.maxRowsPerTicker"
 DEFAULT_MAX_ROWS_PER_TICKER = 2_000_000
+# With collapse="auto", a (ticker, date) key holding more rows than this makes
+# the windows run over distinct rows with copy counts.
+MAX_ROWS_PER_KEY_CONF = "barlake.series.maxRowsPerKey"
+DEFAULT_MAX_ROWS_PER_KEY = 100_000
+# Identical copies beyond the window length are generated this many per task.
+COPY_CHUNK = 1_000_000
 
 _BUCKETS = {
     "year": lambda: F.year("date"),
@@ -55,40 +69,52 @@ def ticker_window(desc: bool = False):
     return Window.partitionBy("ticker").orderBy(*_order(desc))
 
 
-def choose_bucket(bars: DataFrame, bucket: str | None) -> str | None:
-    """Resolve ``bucket="auto"``: split by year only if some ticker is too large.
+@dataclass
+class SeriesPlan:
+    """How to partition the per-ticker windows.
 
-    The check is one aggregation over the ticker column (combined map-side)
-    returning a single number, the largest ticker's row count.
+    ``bucket``: None for one window partition per ticker, or "year" / "month"
+    to split each ticker into calendar buckets. ``collapse``: window over
+    distinct rows with their copy counts instead of every copy.
     """
-    if bucket != "auto":
-        return bucket
-    limit = int(bars.sparkSession.conf.get(MAX_ROWS_PER_TICKER_CONF, str(DEFAULT_MAX_ROWS_PER_TICKER)))
-    largest = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return "year" if largest is not None and largest > limit else None
 
+    bucket: str | None
+    collapse: bool
 
-def ordered_lags(
-    bars: DataFrame,
-    value: str,
-    n: int,
-    prefix: str = "lag_",
-    bucket: str | None = "auto",
-    marker: str | None = None,
-) -> DataFrame:
-    """Add ``{prefix}1 .. {prefix}n``: ``value`` k rows earlier in the ticker.
 
-    ``bars`` must have non-NULL ``ticker`` and ``date``. A lag with no row
-    that far back is NULL; ``marker``, when given, names a boolean column that
-    is true when the row has a previous row at all (so a NULL value and "no
-    previous row" can be told apart). ``bucket=None`` uses a single window per
-    ticker; "year" or "month" split each ticker's series as described in the
-    module notes; "auto" splits by year only when a ticker exceeds
-    ``barlake.series.maxRowsPerTicker`` rows. All give the same rows.
+def choose_plan(bars: DataFrame, bucket: str | None = "auto", collapse: bool | str = "auto") -> SeriesPlan:
+    """Resolve "auto" from the sizes of the largest ticker and the largest key.
+
+    One job over the ticker and date columns: rows per (ticker, date), then
+    per ticker, combined map-side at each level; it returns two numbers. A
+    ticker above ``barlake.series.maxRowsPerTicker`` rows is split by year; a
+    (ticker, date) key above ``barlake.series.maxRowsPerKey`` rows (a large
+    group of repeats) turns on the collapsed plan.
     """
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    bucket = choose_bucket(bars, bucket)
+    if bucket != "auto" and collapse != "auto":
+        return SeriesPlan(bucket, bool(collapse))
+    conf = bars.sparkSession.conf
+    max_ticker = int(conf.get(MAX_ROWS_PER_TICKER_CONF, str(DEFAULT_MAX_ROWS_PER_TICKER)))
+    max_key = int(conf.get(MAX_ROWS_PER_KEY_CONF, str(DEFAULT_MAX_ROWS_PER_KEY)))
+    per_key = bars.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_ticker = per_key.groupBy("ticker").agg(F.sum("_n").alias("_rows"), F.max("_n").alias("_key"))
+    largest_ticker, largest_key = per_ticker.agg(F.max("_rows"), F.max("_key")).first()
+    if bucket == "auto":
+        bucket = "year" if largest_ticker is not None and largest_ticker > max_ticker else None
+    if collapse == "auto":
+        collapse = largest_key is not None and largest_key > max_key
+    return SeriesPlan(bucket, bool(collapse))
+
+
+def choose_bucket(bars: DataFrame, bucket: str | None) -> str | None:
+    """The bucket part of ``choose_plan``."""
+    return choose_plan(bars, bucket, collapse=False).bucket
+
+
+def _window_lags(
+    bars: DataFrame, value: str, n: int, prefix: str, bucket: str | None, marker: str | None
+) -> DataFrame:
+    """Lags of ``value`` over every row of ``bars`` (one row per position)."""
     if bucket is None:
         w = ticker_window()
         out = bars.select(
@@ -98,7 +124,7 @@ def ordered_lags(
         )
         return out
     if bucket not in _BUCKETS:
-        raise ValueError(f"bucket must be None or one of {sorted(_BUCKETS)}")
+        raise ValueError(f"bucket must be None, 'auto' or one of {sorted(_BUCKETS)}")
 
     cols = bars.columns
     own = bars.withColumn("_bucket", _BUCKETS[bucket]()).withColumn("_context", F.lit(False))
@@ -133,6 +159,93 @@ def ordered_lags(
     return out.where(~F.col("_context")).drop("_bucket", "_context")
 
 
+def _collapsed_lags(
+    bars: DataFrame, value: str, n: int, prefix: str, bucket: str | None, marker: str | None
+) -> DataFrame:
+    """Lags computed over distinct rows and their copy counts, then expanded.
+
+    Identical rows are adjacent in series order and carry the same value, so
+    the window needs each distinct row once with its count c. For the j-th
+    copy (from 0) the lag k is the row's own value when k <= j, else the
+    value k - j positions before the first copy, read from the previous n
+    distinct rows expanded by their counts. Only the first min(c, n) copies
+    differ; the other c - n copies are identical (all lags are the row's own
+    value) and are generated in chunks spread over tasks, so no task holds a
+    large group of copies.
+    """
+    cols = bars.columns
+    distinct = bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    cells = distinct.withColumn("_cell", F.struct(F.col(value).alias("v"), F.col("_copies").alias("c")))
+    lagged = _window_lags(cells, "_cell", n, "_cell_", bucket, None)
+    prev_cells = F.filter(F.array(*[F.col(f"_cell_{k}") for k in range(1, n + 1)]), lambda x: x.isNotNull())
+    expanded_prev = F.slice(
+        F.flatten(F.transform(prev_cells, lambda x: F.array_repeat(x["v"], F.least(x["c"], F.lit(n)).cast("int")))),
+        1,
+        n,
+    )
+    base = lagged.select(*cols, "_copies", expanded_prev.alias("_prev"))
+
+    head = base.select(
+        "*", F.posexplode(F.sequence(F.lit(0), F.least(F.col("_copies"), F.lit(n)).cast("int") - 1)).alias("_j", "_x")
+    )
+    head_out = head.select(
+        *cols,
+        *[
+            F.when(F.col("_j") >= k, F.col(value))
+            .otherwise(F.try_element_at("_prev", (F.lit(k) - F.col("_j")).cast("int")))
+            .alias(f"{prefix}{k}")
+            for k in range(1, n + 1)
+        ],
+        *([((F.col("_j") > 0) | (F.size("_prev") > 0)).alias(marker)] if marker else []),
+    )
+
+    extra = F.col("_copies") - F.lit(n)
+    chunks = (
+        base.where(F.col("_copies") > n)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((extra - 1) / F.lit(COPY_CHUNK)).cast("long"))))
+        .repartition("ticker", "date", "_chunk")
+    )
+    tail_out = chunks.withColumn(
+        "_i",
+        F.explode(
+            F.sequence(F.lit(1).cast("long"), F.least(F.lit(COPY_CHUNK).cast("long"), extra - F.col("_chunk") * COPY_CHUNK))
+        ),
+    ).select(
+        *cols,
+        *[F.col(value).alias(f"{prefix}{k}") for k in range(1, n + 1)],
+        *([F.lit(True).alias(marker)] if marker else []),
+    )
+    return head_out.unionByName(tail_out)
+
+
+def ordered_lags(
+    bars: DataFrame,
+    value: str,
+    n: int,
+    prefix: str = "lag_",
+    bucket: str | None = "auto",
+    marker: str | None = None,
+    collapse: bool | str = "auto",
+) -> DataFrame:
+    """Add ``{prefix}1 .. {prefix}n``: ``value`` k rows earlier in the ticker.
+
+    ``bars`` must have non-NULL ``ticker`` and ``date``. A lag with no row
+    that far back is NULL; ``marker``, when given, names a boolean column that
+    is true when the row has a previous row at all (so a NULL value and "no
+    previous row" can be told apart). ``bucket=None`` uses a single window per
+    ticker; "year" or "month" split each ticker's series as described in the
+    module notes. ``collapse=True`` windows over distinct rows with copy
+    counts. "auto" picks both from the data's sizes (``choose_plan``). Every
+    choice gives the same rows.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    plan = choose_plan(bars, bucket, collapse)
+    if plan.collapse:
+        return _collapsed_lags(bars, value, n, prefix, plan.bucket, marker)
+    return _window_lags(bars, value, n, prefix, plan.bucket, marker)
+
+
 def prev_close(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
     """Keyed bars plus ``prev_close``: the previous row's close, 0 on a ticker's first row.
 

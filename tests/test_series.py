@@ -111,3 +111,40 @@ def test_auto_bucket_splits_only_large_tickers(spark, sf_small):
         spark.conf.unset(series.MAX_ROWS_PER_TICKER_CONF)
     plain = series.close_lags(bars, bucket=None)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def _copies_bars(spark):
+    # Made-up series with a large group of identical copies in the middle,
+    # a NULL close and a repeated key with two versions.
+    ddl = "date string, ticker string, open double, high double, low double, close double, volume bigint"
+    rows = [(f"2020-01-{d:02d}", "T", 1.0, 1.0, 1.0, float(d), 10) for d in range(1, 15)]
+    rows += [("2020-01-15", "T", 1.0, 1.0, 1.0, 15.0, 10)] * 25
+    rows += [("2020-01-16", "T", 1.0, 1.0, 1.0, None, 10), ("2020-01-17", "T", 1.0, 1.0, 1.0, 17.0, 10)]
+    rows += [("2020-01-18", "T", 1.0, 1.0, 1.0, 18.0, 10), ("2020-01-18", "T", 1.0, 1.0, 1.0, 18.5, 10)]
+    rows += [(f"2020-01-{d:02d}", "T", 1.0, 1.0, 1.0, float(d), 10) for d in range(19, 31)]
+    rows += [("2020-01-05", "U", 2.0, 2.0, 2.0, 2.0, 1)] * 3
+    return with_parsed(spark.createDataFrame(rows, ddl))
+
+
+@pytest.mark.parametrize("bucket", [None, "month"])
+def test_collapsed_lags_equal_window(spark, monkeypatch, bucket):
+    monkeypatch.setattr(series, "COPY_CHUNK", 4)
+    bars = _copies_bars(spark)
+    cols = ["date", "ticker", "close"] + [f"lag_{k}" for k in range(1, 11)] + ["has_prev"]
+    plain = series.ordered_lags(bars, "close", 10, bucket=bucket, marker="has_prev", collapse=False).select(*cols)
+    folded = series.ordered_lags(bars, "close", 10, bucket=bucket, marker="has_prev", collapse=True).select(*cols)
+    assert folded.count() == plain.count() == bars.count()
+    assert plain.exceptAll(folded).count() == 0 and folded.exceptAll(plain).count() == 0
+
+
+def test_auto_collapse_on_large_key(spark, sf_small):
+    bars = _copies_bars(spark)
+    assert not series.choose_plan(bars).collapse
+    spark.conf.set(series.MAX_ROWS_PER_KEY_CONF, "5")
+    try:
+        assert series.choose_plan(bars).collapse
+        folded = series.sma_rows(bars)
+    finally:
+        spark.conf.unset(series.MAX_ROWS_PER_KEY_CONF)
+    plain = series.sma_rows(bars, bucket=None)
+    assert folded.exceptAll(plain).count() == 0 and plain.exceptAll(folded).count() == 0
