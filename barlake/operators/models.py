@@ -99,6 +99,9 @@ def regression_metrics(scored: DataFrame, label: str = "close", prediction: str
 
 PRICE_FEATURES = ("open", "high", "low", "close")
 MAX_ITER = 100
+# Each optimiser iteration is one pass over the training rows; partitions
+# smaller than this cost more in task overhead than they add in parallelism.
+MIN_ROWS_PER_PARTITION = 500_000
 
 
 @dataclass
@@ -139,6 +142,11 @@ def fit_direction(train: DataFrame, labels: list[str], index_col: str = "directi
     usable = train
     for c in PRICE_FEATURES:
         usable = usable.where(~F.isnan(c))
+    rows = usable.count()
+    parts = usable.rdd.getNumPartitions()
+    wanted = max(1, min(parts, -(-rows // MIN_ROWS_PER_PARTITION)))
+    if wanted < parts:
+        usable = usable.coalesce(wanted)
     lr = LogisticRegression(
         featuresCol="features",
         labelCol=index_col,
