@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- regression
@@ -43,9 +43,12 @@ def fit_close(train: DataFrame) -> DataFrame:
         F.covar_pop("sma", "close").alias("_cxy"),
         F.var_pop("sma").alias("_vxx"),
     )
-    slope = per_ticker.agg(
-        F.try_divide(F.sum(F.col("_cxy") * F.col("n")), F.sum(F.col("_vxx") * F.col("n")))
-    ).scalar()
+    # The shared slope sums over the per-ticker rows (one per ticker), so it is
+    # a window over that small table rather than a second pass over the data.
+    everyone = Window.partitionBy()
+    slope = F.try_divide(
+        F.sum(F.col("_cxy") * F.col("n")).over(everyone), F.sum(F.col("_vxx") * F.col("n")).over(everyone)
+    )
     return per_ticker.select(
         "ticker",
         slope.alias("slope"),
