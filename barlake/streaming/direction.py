@@ -3,17 +3,21 @@ out of date order.
 
 A bar's label depends on the previous bar of its ticker, so a late bar
 changes the label of its successor. The per-ticker state
-(``applyInPandasWithState`` keyed by ticker) is the ticker's series so far,
-kept sorted in the same order as the batch job (date, then close, open,
-high, low and volume with NULLs first and NaN last). Each micro-batch
-inserts its new bars, relabels only the new bars and their successors, and
-emits those rows, keyed by a stable row identity, into a label table
-(``UpsertLog``); a row that loses its usable previous close is emitted with
-``keep = false``. After the whole stream the table equals the batch result.
-
-The series is held per ticker: a daily series grows by one bar per session,
-so the state of a ticker is bounded by its trading history, and different
-tickers are spread over tasks by Spark's state partitioning.
+(``applyInPandasWithState`` keyed by ticker) is the ticker's series of
+distinct bars so far, each with its number of copies and the identity of its
+first copy, kept sorted in the same order as the batch job (date, then close,
+open, high, low and volume with NULLs first and NaN last). Each micro-batch
+inserts its new bars and relabels only the first copies of the new bars and
+of their successors; a further copy of a known bar follows an identical copy,
+so its label is fixed on arrival. Labels go, keyed by a stable row identity,
+into a label table (``UpsertLog``); a row that loses its usable previous
+close is emitted with ``keep = false``. After the whole stream the table
+equals the batch result.
+
+The state grows with distinct bars (one per session and version), not with
+copies, and different tickers are spread over tasks by Spark's state
+partitioning. Replays after a failure restart from the state version of the
+last committed batch, so nothing is inserted twice.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from barlake.streaming.upsert_log import UpsertLog
 _SORT_VALUES = ("close", "open", "high", "low", "volume")
 
 STATE_SCHEMA = (
-    "row_id array<string>, day array<int>, "
+    "first_id array<string>, copies array<bigint>, day array<int>, "
     + ", ".join(f"{c} array<double>, {c}_null array<boolean>" for c in _SORT_VALUES)
 )
 # NaN does not survive the trip from pandas (it arrives as NULL), so NULL and
@@ -66,54 +70,82 @@ def _relabeller():
 
     def relabel(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (ticker,) = key
-        cols = ["row_id", "day"] + [x for c in sort_values for x in (c, f"{c}_null")]
+        value_cols = ["day"] + [x for c in sort_values for x in (c, f"{c}_null")]
+        cols = ["first_id", "copies"] + value_cols
+
+        def identity(frame: pd.DataFrame) -> pd.Series:
+            # Identical bars share this text; NULL and NaN stay apart through the flags.
+            return frame[value_cols].astype(str).agg("|".join, axis=1)
+
         if state.exists:
-            old = pd.DataFrame({name: list(values) for name, values in zip(cols, state.get)})
+            dist = pd.DataFrame({name: list(values) for name, values in zip(cols, state.get)})
         else:
-            old = pd.DataFrame({name: [] for name in cols})
-        old["_new"] = False
-        fresh = [b[cols].assign(_new=True) for b in batches]
-        series = pd.concat([old] + fresh, ignore_index=True)
-        # A replayed row (same identity) is not inserted twice.
-        series = series.drop_duplicates(subset=["row_id"], keep="first")
-        order = ["day"]
-        for c in sort_values:
-            series[f"_{c}_set"] = ~series[f"{c}_null"].astype(bool)
-            order += [f"_{c}_set", c]
-        series = series.sort_values(order, na_position="last", kind="mergesort").reset_index(drop=True)
+            dist = pd.DataFrame({name: [] for name in cols})
+        dist["_key"] = identity(dist) if len(dist) else pd.Series(dtype=str)
+        dist["_new"] = False
+        known = dict(zip(dist["_key"], dist.index))
 
-        new_pos = np.flatnonzero(series["_new"].to_numpy(dtype=bool))
-        touched = np.unique(np.concatenate([new_pos, new_pos + 1]))
-        touched = touched[touched < len(series)]
-        close = series["close"].to_numpy(dtype="float64")
-        close_null = series["close_null"].to_numpy(dtype=bool)
         names = (
             "row_id", "ticker", "day", "close", "close_null", "close_nan",
             "prev_close", "prev_null", "prev_nan", "direction", "keep",
         )
         out = {k: [] for k in names}
-        for i in touched:
-            if i == 0:
-                prev, prev_null = 0.0, False
-            else:
-                prev, prev_null = float(close[i - 1]), bool(close_null[i - 1])
-            out["row_id"].append(series.at[i, "row_id"])
+
+        def emit(row_id, day, close, close_null, prev, prev_null):
+            out["row_id"].append(row_id)
             out["ticker"].append(ticker)
-            out["day"].append(int(series.at[i, "day"]))
-            out["close"].append(float(close[i]))
-            out["close_null"].append(bool(close_null[i]))
-            out["close_nan"].append(bool(np.isnan(close[i]) and not close_null[i]))
-            out["prev_close"].append(prev)
-            out["prev_null"].append(prev_null)
+            out["day"].append(int(day))
+            out["close"].append(float(close))
+            out["close_null"].append(bool(close_null))
+            out["close_nan"].append(bool(np.isnan(close) and not close_null))
+            out["prev_close"].append(float(prev))
+            out["prev_null"].append(bool(prev_null))
             out["prev_nan"].append(bool(np.isnan(prev) and not prev_null))
-            out["direction"].append(label(close[i], close_null[i], prev, prev_null))
+            out["direction"].append(label(close, close_null, prev, prev_null))
             out["keep"].append(bool((not prev_null) and prev != 0))
 
+        added = []
+        for batch in batches:
+            batch = batch.assign(ident=identity(batch))
+            for rec in batch.itertuples(index=False):
+                pos = known.get(rec.ident)
+                if pos is None:
+                    row = {c: getattr(rec, c) for c in value_cols}
+                    row.update(first_id=rec.row_id, copies=1, _key=rec.ident, _new=True)
+                    added.append(row)
+                    known[rec.ident] = ("new", len(added) - 1)
+                    continue
+                # A further copy of a known bar: its previous row is an identical
+                # copy, so its label is final as soon as it arrives.
+                if isinstance(pos, tuple):
+                    added[pos[1]]["copies"] += 1
+                else:
+                    dist.at[pos, "copies"] = int(dist.at[pos, "copies"]) + 1
+                emit(rec.row_id, rec.day, float(rec.close), bool(rec.close_null), float(rec.close), bool(rec.close_null))
+
+        if added:
+            dist = pd.concat([dist, pd.DataFrame(added)], ignore_index=True)
+        order = ["day"]
+        for c in sort_values:
+            dist[f"_{c}_set"] = ~dist[f"{c}_null"].astype(bool)
+            order += [f"_{c}_set", c]
+        dist = dist.sort_values(order, na_position="last", kind="mergesort").reset_index(drop=True)
+
+        # The first copy of each new bar and of the bar after it get new labels.
+        new_pos = np.flatnonzero(dist["_new"].to_numpy(dtype=bool))
+        touched = np.unique(np.concatenate([new_pos, new_pos + 1]))
+        touched = touched[touched < len(dist)]
+        close = dist["close"].to_numpy(dtype="float64")
+        close_null = dist["close_null"].to_numpy(dtype=bool)
+        for i in touched:
+            prev, prev_null = (0.0, False) if i == 0 else (float(close[i - 1]), bool(close_null[i - 1]))
+            emit(dist.at[i, "first_id"], dist.at[i, "day"], close[i], close_null[i], prev, prev_null)
+
         # State arrays must hold plain Python values (numpy scalars are not converted).
-        kinds = {"row_id": str, "day": "int64"}
+        kinds = {"first_id": str, "copies": "int64", "day": "int64"}
         for c in sort_values:
             kinds[c], kinds[f"{c}_null"] = "float64", bool
-        state.update(tuple(series[c].astype(kinds[c]).tolist() for c in cols))
+        state.update(tuple(dist[c].astype(kinds[c]).tolist() for c in cols))
         yield pd.DataFrame(out, columns=list(names))
 
     return relabel

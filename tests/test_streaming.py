@@ -90,3 +90,25 @@ def test_correction_stream_equals_batch(spark, sf_tiny):
     work = _land_in_waves(fixes.withColumn("_seq", -F.unix_micros("published_at")), "_seq", start)
     got = corrections.corrected_bars(spark, t.bars(), os.path.join(work, "w"))
     assert_same_rows(spark_rows(got), spark_rows(merge_bar_corrections(t.bars(), fixes)))
+
+
+def test_direction_stream_with_copies(spark):
+    # Made-up bars: copies of one bar across waves, a late bar before them,
+    # a NaN close and a NULL close.
+    ddl = "date string, ticker string, open double, high double, low double, close double, volume bigint"
+    rows = [(f"2020-02-{d:02d}", "T", 1.0, 1.0, 1.0, float(d), 1) for d in range(3, 12)]
+    rows += [("2020-02-12", "T", 1.0, 1.0, 1.0, 12.0, 1)] * 6
+    rows += [("2020-02-13", "T", 1.0, 1.0, 1.0, float("nan"), 1), ("2020-02-14", "T", 1.0, 1.0, 1.0, None, 1)]
+    rows += [("2020-02-01", "T", 1.0, 1.0, 1.0, 0.5, 1), ("2020-02-12", "T", 1.0, 1.0, 1.0, 12.0, 1)]
+    raw = spark.createDataFrame(rows, ddl).withColumn("_seq", F.monotonically_increasing_id())
+
+    def start(landing, work):
+        stream = with_row_id(parquet_stream(spark, landing, raw.drop("_seq").schema, 1))
+        return direction.start_direction_labels(stream, os.path.join(work, "t"), os.path.join(work, "c"))
+
+    work = _land_in_waves(raw, "_seq", start, waves=3, chunks=3)
+    got = direction.current_direction_labels(spark, os.path.join(work, "t"))
+    want = series.labelled_bars(typed_bars(raw.drop("_seq")), bucket=None).select(
+        "ticker", "date", "close", "prev_close", "direction"
+    )
+    assert_same_rows(spark_rows(got), spark_rows(want))
