@@ -73,3 +73,10 @@ def test_unknown_tickers(spark):
     assert listed.count() == 3
     assert sorted(x["ticker"] or "" for x in unknown.collect()) == ["", "BBB", "BBB", "BBB", "CCC"]
     assert F is not None
+
+
+def test_query_view(spark):
+    from barlake.sources.tables import query_view
+
+    out = query_view(edge_bars(spark), "edge_view", "SELECT ticker, count(*) AS n FROM edge_view GROUP BY ticker")
+    assert {r["ticker"]: r["n"] for r in out.collect()}["AAA"] == 3
