@@ -1,8 +1,8 @@
 """Model jobs: the next-day close regression and the direction classifier.
 
 Both splits are repeatable hashes of a seed and the row key. Encoders and
-label indexes are fitted on all rows before the split, as in the original
-programs, so the held-out metrics are not a backtest.
+label indexes are fitted on all rows before the split, so the held-out
+metrics are not a backtest.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Fragments for the reference SQL kept beside each job.
+"""Fragments for the DuckDB SQL statements kept beside the jobs.
 
 Several jobs carry a DuckDB statement over the same tables that states what
 the job returns; the tests run it and compare. These helpers spell the shared

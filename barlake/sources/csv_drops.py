@@ -119,7 +119,7 @@ def read_bar_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def scan_bar_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files with a header and inferred types, bound by position.
 
-    The plain reader of the original loader: it costs an extra pass for
+    The plain header-and-inference reader: it costs an extra pass for
     inference and assumes every file has the first file's column order.
     """
     return (

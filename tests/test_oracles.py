@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as that
+"""Every job that has a SQL statement beside it returns the same rows as that
 SQL run by DuckDB over the same tables (sf0.01 and the odd-rows copy)."""
 
 import importlib
