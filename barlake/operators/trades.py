@@ -42,8 +42,9 @@ def daily_bars_from_trades(trades: DataFrame) -> DataFrame:
     low the extreme prices; volume sums sizes; trades counts them. Size-0
     trades, outlier prices and off-hours trades all count.
     """
-    distinct = trades.dropDuplicates(["trade_id"])
-    usable = distinct.where(F.col("price").isNotNull() & F.col("size").isNotNull())
+    # Copies are identical rows, so dropping unusable prints first (which
+    # shrinks the shuffle) removes every copy of them too.
+    usable = trades.where(F.col("price").isNotNull() & F.col("size").isNotNull()).dropDuplicates(["trade_id"])
     order = F.struct("ts", "trade_id")
     return (
         usable.withColumn("date", utc_date("ts", _session_tz(trades)))
@@ -88,8 +89,7 @@ def daily_vwap(trades: DataFrame) -> DataFrame:
     NULL when the day's sizes sum to zero. Also the day's volume and trade
     count, as in the daily bars built from the same prints.
     """
-    distinct = trades.dropDuplicates(["trade_id"])
-    usable = distinct.where(F.col("price").isNotNull() & F.col("size").isNotNull())
+    usable = trades.where(F.col("price").isNotNull() & F.col("size").isNotNull()).dropDuplicates(["trade_id"])
     return (
         usable.withColumn("date", utc_date("ts", _session_tz(trades)))
         .groupBy("ticker", "date")
