@@ -8,30 +8,73 @@ winners table. Because the maximum ignores order and repeats, a redelivered
 correction or a lower revision arriving late changes nothing, and a batch
 replayed after a restart writes the same winners again.
 
-The corrected bar table is the starting bars with the current winners
-applied (``apply_corrections``), so keys without corrections keep their rows
-untouched, repeats included.
+With a bar table path, each micro-batch also upserts into the corrected bar
+table itself. The table is partitioned by month; a batch rewrites only the
+months its corrections touch (dynamic partition overwrite), each from the
+starting bars of that month with all winners so far applied. Rewriting a
+month is a pure function of those two inputs, so a replayed batch writes the
+same files. Keys without corrections keep their rows, repeats included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.corrections import apply_corrections, winning_corrections
 from barlake.streaming.upsert_log import UpsertLog
 
 KEYS = ("ticker", "date")
+MONTH = "month"
+
+
+def _month(date: Column) -> Column:
+    return F.year(date) * 100 + F.month(date)
+
+
+def initialise_bar_table(bars: DataFrame, table_path: str) -> None:
+    """Write the starting bars as the bar table, partitioned by month."""
+    bars.withColumn(MONTH, _month(F.col("date"))).write.mode("overwrite").partitionBy(MONTH).parquet(table_path)
+
+
+def upsert_months(bars: DataFrame, winners: DataFrame, months: list[int], table_path: str) -> None:
+    """Rewrite the given months of the bar table with every winner applied."""
+    if not months:
+        return
+    in_months = _month(F.col("date")).isin(months)
+    corrected = apply_corrections(bars.where(in_months), winners.where(in_months))
+    (
+        corrected.withColumn(MONTH, _month(F.col("date")))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(table_path)
+    )
 
 
 def start_correction_stream(
-    corrections: DataFrame, winners_path: str, checkpoint: str, available_now: bool = True
+    corrections: DataFrame,
+    winners_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    bars: DataFrame | None = None,
+    table_path: str | None = None,
 ) -> StreamingQuery:
+    """Start the stream; with ``bars`` and ``table_path`` also keep the corrected table."""
     log = UpsertLog(winners_path, KEYS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(batch, batch_id)
+        if bars is not None and table_path is not None:
+            # The months one batch touches are few (a calendar bounds them).
+            months = [r[0] for r in batch.select(_month(F.col("date"))).distinct().collect()]
+            upsert_months(bars, log.current(batch.sparkSession), months, table_path)
+
     writer = (
         winning_corrections(corrections)
         .writeStream.outputMode("update")
-        .foreachBatch(log.write_batch)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -40,5 +83,10 @@ def start_correction_stream(
 
 
 def corrected_bars(spark, bars: DataFrame, winners_path: str) -> DataFrame:
-    """The starting bars with every winner so far applied."""
+    """The starting bars with every winner so far applied (computed on read)."""
     return apply_corrections(bars, UpsertLog(winners_path, KEYS).current(spark))
+
+
+def read_bar_table(spark, table_path: str) -> DataFrame:
+    """The corrected bar table as maintained by the stream."""
+    return spark.read.parquet(table_path).drop(MONTH)

@@ -82,14 +82,21 @@ def test_correction_stream_equals_batch(spark, sf_tiny):
     t = Tables(spark, sf_tiny)
     fixes = t.bar_corrections()
 
+    bars = t.bars()
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "bars")
+    corrections.initialise_bar_table(bars, table)
+
     def start(landing, work):
         stream = parquet_stream(spark, landing, fixes.schema, 1)
-        return corrections.start_correction_stream(stream, os.path.join(work, "w"), os.path.join(work, "c"))
+        return corrections.start_correction_stream(
+            stream, os.path.join(work, "w"), os.path.join(work, "c"), bars=bars, table_path=table
+        )
 
     # Publication order reversed: late lower revisions must not win.
     work = _land_in_waves(fixes.withColumn("_seq", -F.unix_micros("published_at")), "_seq", start)
-    got = corrections.corrected_bars(spark, t.bars(), os.path.join(work, "w"))
-    assert_same_rows(spark_rows(got), spark_rows(merge_bar_corrections(t.bars(), fixes)))
+    want = spark_rows(merge_bar_corrections(bars, fixes))
+    assert_same_rows(spark_rows(corrections.corrected_bars(spark, bars, os.path.join(work, "w"))), want)
+    assert_same_rows(spark_rows(corrections.read_bar_table(spark, table).select(*bars.columns)), want)
 
 
 def test_direction_stream_with_copies(spark):
