@@ -119,3 +119,16 @@ def test_direction_stream_with_copies(spark):
         "ticker", "date", "close", "prev_close", "direction"
     )
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_upsert_log_replay_is_idempotent(spark):
+    from barlake.streaming.upsert_log import UpsertLog
+
+    log = UpsertLog(os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "log"), ["k"])
+    ddl = "k string, v bigint"
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], ddl), 0)
+    log.write_batch(spark.createDataFrame([("b", 2)], ddl), 1)
+    # A batch replayed after a failure writes the same version again.
+    log.write_batch(spark.createDataFrame([("b", 2)], ddl), 1)
+    log.write_batch(spark.createDataFrame([("c", 3)], ddl), 2)
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 1), ("b", 2), ("c", 3)]
