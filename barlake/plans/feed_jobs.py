@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.operators import corrections, sketches, trades
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import typed_bars_sql
+from barlake.session import work_root
 
 _BARS = typed_bars_sql()
 
@@ -15,14 +16,13 @@ _BARS = typed_bars_sql()
 def dedupe_trade_prints(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per trade id with the number of copies received.
 
-    With ``output`` the de-duplicated table is written there (replacing
-    earlier output) and read back.
+    The de-duplicated table is written to ``output`` (replacing earlier
+    output), or to a fresh folder under the checkpoint root, and read back.
     """
     deduped = trades.dedupe_trades(Tables(spark, folder).trade_prints())
-    if output is None:
-        return deduped
-    deduped.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    target = output or f"{work_root(spark, 'dedupe_trade_prints')}/trade_prints"
+    deduped.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 DEDUPE_TRADE_PRINTS_SQL = """
@@ -65,16 +65,16 @@ GROUP BY ticker ORDER BY trades DESC, ticker ASC NULLS LAST LIMIT 10
 def merge_bar_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The bar table with the winning corrections applied.
 
-    With ``output`` the merged table is written there (replacing earlier
-    output) and read back; the merge is a pure function of the two inputs,
-    so a rerun after a stop writes the same table and applies nothing twice.
+    The merged table is written to ``output`` (replacing earlier output), or
+    to a fresh folder under the checkpoint root, and read back; the merge is
+    a pure function of the two inputs, so a rerun after a stop writes the
+    same table and applies nothing twice.
     """
     t = Tables(spark, folder)
     merged = corrections.merge_bar_corrections(t.bars(), t.bar_corrections())
-    if output is None:
-        return merged
-    merged.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    target = output or f"{work_root(spark, 'merge_bar_corrections')}/daily_bars"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 MERGE_BAR_CORRECTIONS_SQL = f"""

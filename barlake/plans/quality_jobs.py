@@ -8,6 +8,7 @@ from barlake.operators import quality, series
 from barlake.plans.catalog import Tables
 from barlake.plans.series_jobs import SMA_ROWS_SQL
 from barlake.plans.sql_text import duck_date, typed_bars_sql
+from barlake.session import work_root
 from barlake.sources.tables import load_table
 
 _BARS = typed_bars_sql()
@@ -169,10 +170,21 @@ FROM g
 """
 
 
-def duplicate_bar_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bar of a repeated (ticker, date) key, with copy and version counts."""
-    _, quarantined = quality.split_duplicate_keys(Tables(spark, folder).bars())
-    return quarantined
+def _write_apart(spark: SparkSession, clean: DataFrame, quarantined: DataFrame, output: str) -> DataFrame:
+    """Write the clean and the quarantined rows to two tables; read the quarantine back."""
+    clean.write.mode("overwrite").parquet(f"{output}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/quarantine")
+
+
+def duplicate_bar_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every bar of a repeated (ticker, date) key, with copy and version counts.
+
+    The quarantined rows and the clean bars are written apart, under
+    ``output`` or a fresh folder under the checkpoint root.
+    """
+    clean, quarantined = quality.split_duplicate_keys(Tables(spark, folder).bars())
+    return _write_apart(spark, clean, quarantined, output or work_root(spark, "duplicate_bar_keys"))
 
 
 DUPLICATE_BAR_KEYS_SQL = f"""
@@ -187,11 +199,15 @@ FROM b JOIN k ON b.ticker = k.ticker AND b.date = k.date
 """
 
 
-def unknown_ticker_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Bars whose ticker is NULL or not in the listing master, as stored."""
+def unknown_ticker_bars(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bars whose ticker is NULL or not in the listing master, as stored.
+
+    They are written apart from the listed bars, under ``output`` or a fresh
+    folder under the checkpoint root.
+    """
     t = Tables(spark, folder)
-    _, unknown = quality.split_unknown_tickers(t.raw_bars(), t.listings())
-    return unknown
+    listed, unknown = quality.split_unknown_tickers(t.raw_bars(), t.listings())
+    return _write_apart(spark, listed, unknown, output or work_root(spark, "unknown_ticker_bars"))
 
 
 UNKNOWN_TICKER_BARS_SQL = """
