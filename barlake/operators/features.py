@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.split import split_label
+from barlake.session import materialize_small
 
 DIRECTION_TRAIN_FRACTION = 0.7
 REGRESSION_TRAIN_FRACTION = 0.75
@@ -53,14 +54,18 @@ def ticker_encodings(sma: DataFrame) -> DataFrame:
     return one_hot(idx.withColumn("_k", k), "ticker_index", "_k", "ticker_encoded").drop("_k")
 
 
-def with_ticker_encoding(sma: DataFrame, encodings: DataFrame | None = None) -> DataFrame:
+def with_ticker_encoding(sma: DataFrame) -> DataFrame:
     """Attach ticker_index and ticker_encoded to every moving-average row.
 
-    The encoding table has one row per ticker; adaptive execution broadcasts
-    it when its measured size allows and shuffles otherwise.
+    Only the index (ticker, index, k) is joined: one short row per ticker,
+    written out first so the planner broadcasts it by its real size. The
+    one-hot array is then built on each row from its index and k, so no
+    k-wide array is ever shipped through a join.
     """
-    enc = encodings if encodings is not None else ticker_encodings(sma)
-    return sma.join(enc.select("ticker", "ticker_index", "ticker_encoded"), "ticker", "inner")
+    idx = frequency_index(sma, "ticker", "ticker_index")
+    idx = idx.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy())).select("ticker", "ticker_index", "_k")
+    joined = sma.join(materialize_small(idx, "ticker_index"), "ticker", "inner")
+    return one_hot(joined, "ticker_index", "_k", "ticker_encoded").drop("_k")
 
 
 def sma_formula_features(encoded: DataFrame) -> DataFrame:

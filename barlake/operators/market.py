@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.returns import daily_return, round_half_away
+from barlake.session import materialize_small
 
 MARKET_AVG_SCALE = 4
 TRADED_VALUE_SCALE = 2
@@ -41,16 +42,19 @@ def returns_with_market_avg(bars: DataFrame) -> DataFrame:
 
     Rows without a date are dropped. Written as a per-date aggregate joined
     back on date rather than a window partitioned by date: the aggregate is
-    combined map-side and holds one row per calendar date, so adaptive
-    execution can broadcast it once its real size is known, and the bar
+    combined map-side and holds one row per calendar date; it is written out
+    first so the planner sees its real size and broadcasts it, and the bar
     table itself is never shuffled by date (a crowded date would otherwise
     land in one task).
     """
     dated = with_daily_return(bars.where(F.col("date").isNotNull())).select(
         "date", "ticker", "daily_return"
     )
-    per_date = dated.groupBy("date").agg(
-        round_half_away(F.avg("daily_return"), MARKET_AVG_SCALE).alias("avg_daily_return")
+    per_date = materialize_small(
+        dated.groupBy("date").agg(
+            round_half_away(F.avg("daily_return"), MARKET_AVG_SCALE).alias("avg_daily_return")
+        ),
+        "market_avg_per_date",
     )
     return (
         dated.join(per_date, "date", "inner")

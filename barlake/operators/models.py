@@ -27,6 +27,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import materialize_small
+
 # ---------------------------------------------------------------- regression
 
 
@@ -72,9 +74,10 @@ def predict_close(rows: DataFrame, coefficients: DataFrame, sma_col: str = "sma"
     """Add ``prediction = slope * sma + offset`` of the row's ticker.
 
     A ticker without a fitted offset gets NULL. The coefficient table has one
-    row per ticker.
+    row per ticker; it is written out first so the planner broadcasts it by
+    its real size instead of shuffling the rows by ticker.
     """
-    coef = coefficients.select("ticker", "slope", "offset")
+    coef = materialize_small(coefficients.select("ticker", "slope", "offset"), "close_model")
     return (
         rows.join(coef, "ticker", "left")
         .withColumn("prediction", F.col("slope") * F.col(sma_col) + F.col("offset"))

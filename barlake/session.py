@@ -93,3 +93,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_small(df: DataFrame, job: str) -> DataFrame:
+    """Write a small derived table (per date, per ticker) and read it back.
+
+    An aggregate's size is unknown to the planner until it runs, so a join
+    against it would be planned as a shuffle join of the large side. Read
+    back from files, its real size is known: the planner broadcasts it when
+    it is under ``spark.sql.autoBroadcastJoinThreshold`` and keeps a shuffle
+    join otherwise, so nothing unbounded is ever broadcast.
+    """
+    path = f"{work_root(df.sparkSession, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
