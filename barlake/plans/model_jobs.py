@@ -212,7 +212,9 @@ def build_direction_classifier(bars: DataFrame, seed: int = DEFAULT_SEED) -> Dir
     index = features.direction_index(priced)
     # At most three labels reach the driver, in index order.
     labels = [r["direction"] for r in index.orderBy("direction_index").select("direction").collect()]
-    indexed = priced.join(index.select("direction", "direction_index"), "direction", "inner")
+    # Three labels: the index is an expression, not a join on a three-valued key.
+    position = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("direction"))
+    indexed = priced.withColumn("direction_index", (position - 1).cast("double"))
     split = features.with_split(indexed, seed, features.DIRECTION_TRAIN_FRACTION)
     model = models.fit_direction(split.where(F.col("split") == "train"), labels)
     scored = models.predict_direction(model, split.where(F.col("split") == "test"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barlake.operators import features, series
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import typed_bars_sql
+from barlake.session import materialize_small
 
 _BARS = typed_bars_sql()
 _KEYED = f"(SELECT * FROM {_BARS} b WHERE date IS NOT NULL AND ticker IS NOT NULL)"
@@ -215,7 +216,8 @@ FROM {_LABELLED} l WHERE direction IS NOT NULL GROUP BY direction
 def direction_index_to_label(spark: SparkSession, folder: str) -> DataFrame:
     """Index each label, then map the index back: ``restored`` always equals the label."""
     labelled = series.labelled_bars(Tables(spark, folder).bars()).where(F.col("direction").isNotNull())
-    index = features.direction_index(labelled)
+    # At most three rows, written out so both joins broadcast it.
+    index = materialize_small(features.direction_index(labelled), "direction_index")
     indexed = labelled.join(index.select("direction", "direction_index"), "direction", "inner")
     restored = features.index_to_label(indexed, index, "direction_index", "direction", "restored")
     return restored.select("ticker", "date", "direction", "direction_index", "restored")
