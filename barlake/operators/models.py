@@ -70,14 +70,22 @@ def close_model_terms(coefficients: DataFrame) -> DataFrame:
     return slope_row.unionByName(offsets)
 
 
-def predict_close(rows: DataFrame, coefficients: DataFrame, sma_col: str = "sma") -> DataFrame:
+def sized_coefficients(coefficients: DataFrame) -> DataFrame:
+    """The coefficient table written out, so joins against it are sized by its files."""
+    return materialize_small(coefficients.select("ticker", "slope", "offset"), "close_model")
+
+
+def predict_close(
+    rows: DataFrame, coefficients: DataFrame, sma_col: str = "sma", sized: bool = False
+) -> DataFrame:
     """Add ``prediction = slope * sma + offset`` of the row's ticker.
 
     A ticker without a fitted offset gets NULL. The coefficient table has one
-    row per ticker; it is written out first so the planner broadcasts it by
-    its real size instead of shuffling the rows by ticker.
+    row per ticker; unless ``sized`` says it already was, it is written out
+    first so the planner broadcasts it by its real size instead of shuffling
+    the rows by ticker.
     """
-    coef = materialize_small(coefficients.select("ticker", "slope", "offset"), "close_model")
+    coef = coefficients.select("ticker", "slope", "offset") if sized else sized_coefficients(coefficients)
     return (
         rows.join(coef, "ticker", "left")
         .withColumn("prediction", F.col("slope") * F.col(sma_col) + F.col("offset"))

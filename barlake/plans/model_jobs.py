@@ -140,18 +140,19 @@ def build_forecast(bars: DataFrame, seed: int = DEFAULT_SEED, n: int = series.SM
     split = _split_sma(sma, seed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    coef = models.fit_close(train)
+    coef = models.sized_coefficients(models.fit_close(train))
     current = series.current_sma(sma, n)
     forecast = models.predict_close(
         encodings.select("ticker", "ticker_encoded").join(current, "ticker", "inner"),
         coef,
         sma_col="current_sma",
+        sized=True,
     ).select("ticker", "ticker_encoded", "current_sma", F.col("prediction").alias("predicted_close"))
     return Forecast(
         forecast=forecast,
         coefficients=coef,
-        training_metrics=models.regression_metrics(models.predict_close(train, coef)),
-        test_metrics=models.regression_metrics(models.predict_close(test, coef)),
+        training_metrics=models.regression_metrics(models.predict_close(train, coef, sized=True)),
+        test_metrics=models.regression_metrics(models.predict_close(test, coef, sized=True)),
     )
 
 
