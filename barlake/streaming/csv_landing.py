@@ -1,8 +1,9 @@
 """CSV bar files picked up as they land in a folder.
 
 A text file stream with ``wholetext`` delivers each new file once as one
-row; the rows go through the same header-bound parsing as the batch loader
-(``parse_bar_csv_lines``) and are appended to a Parquet bar table by the file
+row (one session's lines); its header is bound within the row
+(``parse_whole_files``, the same field rules as the batch loader, no join
+and no state) and the rows are appended to a Parquet bar table by the file
 sink. The sink's commit log and the source's file log in the checkpoint make
 each file count exactly once, across restarts.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.sources.csv_drops import numbered_lines, parse_bar_csv_lines
+from barlake.sources.csv_drops import parse_whole_files
 
 
 def bar_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def bar_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = reader.load(folder).select("value", F.col("_metadata.file_path").alias("file_path"))
-    return parse_bar_csv_lines(numbered_lines(files, folder))
+    return parse_whole_files(files, folder)
 
 
 def start_csv_landing(

@@ -57,3 +57,35 @@ def test_read_folder_binds_by_header(spark):
         with open(path, "w", newline="") as fh:
             fh.write("\n".join(lines))
     _check(read_bar_csv_folder(spark, folder).collect())
+
+
+def test_split_files_keep_line_numbers(spark):
+    """Files read in many small splits still get exact per-file line numbers."""
+    from barlake.sources.csv_drops import numbered_lines
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ["date,ticker,open,high,low,close,volume"] + [f"2025-11-03,X{i:04d},1,2,0.5,1.5,{i}" for i in range(300)]
+    with open(os.path.join(folder, "big.csv"), "w", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        numbered = numbered_lines(spark, folder)
+        assert numbered.rdd.getNumPartitions() > 1
+        got = {r["line_no"]: r["line"] for r in numbered.collect()}
+        rows = read_bar_csv_folder(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 1: line for i, line in enumerate(lines)}
+    assert sorted(r["volume"] for r in rows) == list(range(300))
+    assert all(r["line_no"] == r["volume"] + 2 for r in rows)
+
+
+def test_whole_file_rows_bind_headers(spark):
+    from barlake.sources.csv_drops import parse_whole_files
+
+    files = spark.createDataFrame(
+        [("\n".join(FILE_A), "/drops/drop-1/a.csv"), ("\r\n".join(FILE_B), "/drops/drop-2/b.csv")],
+        "value string, file_path string",
+    )
+    _check(parse_whole_files(files, "/drops").collect())
