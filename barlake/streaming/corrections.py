@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.corrections import apply_corrections, winning_corrections
-from barlake.streaming.upsert_log import UpsertLog
+from barlake.streaming.upsert_log import COMPACT_EVERY, UpsertLog
 
 KEYS = ("ticker", "date")
 MONTH = "month"
@@ -58,11 +58,12 @@ def start_correction_stream(
     winners_path: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
     bars: DataFrame | None = None,
     table_path: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; with ``bars`` and ``table_path`` also keep the corrected table."""
-    log = UpsertLog(winners_path, KEYS)
+    log = UpsertLog(winners_path, KEYS, compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)

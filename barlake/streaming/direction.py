@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barlake.functions.dates import parse_bar_date
-from barlake.streaming.upsert_log import UpsertLog
+from barlake.streaming.upsert_log import COMPACT_EVERY, UpsertLog
 
 _SORT_VALUES = ("close", "open", "high", "low", "volume")
 
@@ -171,9 +171,13 @@ def direction_updates(raw_bars: DataFrame) -> DataFrame:
 
 
 def start_direction_labels(
-    raw_bars: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    raw_bars: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    log = UpsertLog(table_path, ["row_id"])
+    log = UpsertLog(table_path, ["row_id"], compact_every)
     writer = (
         direction_updates(raw_bars)
         .writeStream.outputMode("update")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.functions.returns import round_half_away
 from barlake.operators.bars import typed_bars
 from barlake.operators.market import MARKET_AVG_SCALE, with_daily_return
-from barlake.streaming.upsert_log import UpsertLog
+from barlake.streaming.upsert_log import COMPACT_EVERY, UpsertLog
 
 
 def avg_return_updates(raw_bars: DataFrame) -> DataFrame:
@@ -26,9 +26,13 @@ def avg_return_updates(raw_bars: DataFrame) -> DataFrame:
 
 
 def start_avg_returns(
-    raw_bars: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    raw_bars: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    log = UpsertLog(table_path, ["date"])
+    log = UpsertLog(table_path, ["date"], compact_every)
     writer = (
         avg_return_updates(raw_bars)
         .writeStream.outputMode("update")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.trades import utc_date
-from barlake.streaming.upsert_log import UpsertLog
+from barlake.streaming.upsert_log import COMPACT_EVERY, UpsertLog
 
 BAR_KEYS = ("ticker", "date")
 
@@ -66,10 +66,11 @@ def start_trade_bars(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; updated bars of each micro-batch go into the bar table."""
-    log = UpsertLog(table_path, BAR_KEYS)
+    log = UpsertLog(table_path, BAR_KEYS, compact_every)
     writer = (
         trade_bar_updates(trades)
         .writeStream.outputMode("update")

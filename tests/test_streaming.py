@@ -132,3 +132,38 @@ def test_upsert_log_replay_is_idempotent(spark):
     log.write_batch(spark.createDataFrame([("b", 2)], ddl), 1)
     log.write_batch(spark.createDataFrame([("c", 3)], ddl), 2)
     assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_upsert_log_compaction(spark):
+    from barlake.streaming.upsert_log import UpsertLog
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "log")
+    log = UpsertLog(path, ["k"], compact_every=3)
+    ddl = "k string, v bigint"
+    expected = {}
+    for batch_id in range(8):
+        rows = [(f"k{batch_id % 4}", batch_id), (f"n{batch_id}", batch_id)]
+        log.write_batch(spark.createDataFrame(rows, ddl), batch_id)
+        expected.update(dict(rows))
+        if batch_id == 5:
+            # Replaying a batch (and its compaction) changes nothing.
+            log.write_batch(spark.createDataFrame(rows, ddl), batch_id)
+    assert os.path.isdir(os.path.join(path, "_snapshot", "upto=5"))
+    assert dict(tuple(r) for r in log.current(spark).collect()) == expected
+    assert dict(tuple(r) for r in UpsertLog(path, ["k"]).current(spark).collect()) == expected
+
+
+def test_stream_with_compaction_equals_batch(spark, sf_tiny):
+    raw = Tables(spark, sf_tiny).raw_bars()
+    ordered = raw.withColumn("_seq", F.monotonically_increasing_id())
+
+    def start(landing, work):
+        stream = parquet_stream(spark, landing, raw.schema, 1)
+        return market_returns.start_avg_returns(
+            stream, os.path.join(work, "t"), os.path.join(work, "c"), compact_every=2
+        )
+
+    work = _land_in_waves(ordered, "_seq", start, waves=2, chunks=6)
+    assert os.path.isdir(os.path.join(work, "t", "_snapshot"))
+    got = market_returns.current_avg_returns(spark, os.path.join(work, "t"))
+    assert_same_rows(spark_rows(got), spark_rows(market.avg_daily_return(typed_bars(raw))), max_bad=2)
