@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.labels import price_direction
+from barlake.functions.returns import RETURN_SCALE, round_half_away
 from barlake.operators.bars import BAR_COLUMNS, keyed_bars
 
 # Row order inside a ticker: the date, then the bar's own values as tie-breaks.
@@ -331,3 +332,19 @@ def direction_counts(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
         & F.col("close").isNotNull()
     )
     return priced.groupBy("ticker", "direction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def close_to_close_return(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
+    """Each keyed bar's return against the previous row's close, in percent.
+
+    ``(close - prev_close) / prev_close * 100`` rounded half away from zero
+    to four places; NULL on a ticker's first row, after a NULL or zero close,
+    or when the close is NULL; NaN propagates. The companion of the
+    open-to-close daily return.
+    """
+    with_prev = prev_close(bars, bucket)
+    prev = F.when(F.col("prev_close") != 0, F.col("prev_close"))
+    raw = F.try_divide(F.col("close") - prev, prev) * F.lit(100.0)
+    return with_prev.select(
+        "ticker", "date", "close", "prev_close", round_half_away(raw, RETURN_SCALE).alias("close_return")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import features, series
 from barlake.plans.catalog import Tables
-from barlake.plans.sql_text import typed_bars_sql
+from barlake.plans.sql_text import duck_round, typed_bars_sql
 from barlake.session import materialize_small
 
 _BARS = typed_bars_sql()
@@ -257,3 +257,16 @@ def regression_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 
 
 REGRESSION_SPLIT_SQL = f"SELECT ticker, date, {duck_split(42, 0.75)} AS split FROM ({SMA_ROWS_SQL}) s"
+
+
+def close_to_close_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bar's return against the previous session's close."""
+    return series.close_to_close_return(Tables(spark, folder).bars())
+
+
+CLOSE_TO_CLOSE_RETURN_SQL = f"""
+SELECT ticker, date, close, prev_close,
+       {duck_round("(CASE WHEN prev_close = 0 THEN NULL ELSE (close - prev_close) / prev_close * 100 END)", 4)}
+         AS close_return
+FROM {_PREV} p
+"""
