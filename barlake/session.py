@@ -9,7 +9,6 @@ a folder on the shared file system the cluster names in
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,33 +53,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Only a local session without the setting gets a fresh folder under the
-    system temp directory (and the setting is then filled in); on a cluster
-    the setting is required, since a machine-local folder is not shared.
+    system temp directory, set on the Spark context; on a cluster the setting
+    is required, since a machine-local folder is not shared.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
+        current = context.getCheckpointDir()
         if current:
             return current
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="barlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
 def work_root(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/barlake-work/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        local = path[len("file:") :]
-        os.makedirs(local, exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` under the checkpoint root.
+
+    Spark's writers create it, on whatever file system the root names.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/barlake-work/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
