@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.session import materialize_small
+
 SALTS = 32
 
 #: White-space runs that are not already a single space.
@@ -67,6 +69,15 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay when each text is kept once, with all their columns."""
+    digest = text_digest(normalized_text(F.col("text")))
+    rows = docs.select(F.col("doc_id").cast("bigint"), normalized_text(F.col("text")).alias("content")).withColumn("digest", text_digest(F.col("content")))
+    repeated = materialize_small(repeated_texts(rows), "repeated-texts").select(F.col("digest").alias("dedup_digest"), F.col("keep_id").alias("dedup_keep_id"))
+    judged = docs.join(repeated, digest == F.col("dedup_digest"), "left")
+    return judged.where(F.col("dedup_digest").isNull() | docs["doc_id"].eqNullSafe(F.col("dedup_keep_id"))).select(*[docs[c] for c in docs.columns])
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-duplicate groups of the documents table."""
     return exact_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -156,6 +156,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return rows.mapInArrow(score, StructType([*rows.schema.fields[:-1], StructField("quality_score", DoubleType())]))
 
 
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose quality score reaches the threshold, with all their columns."""
+    scored = score_quality(docs, fit_quality_model(docs, labels))
+    return scored.where(F.col("quality_score") >= threshold).select(*docs.columns)
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of the documents table, learned from three quarters of the labels."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
