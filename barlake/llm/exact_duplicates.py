@@ -59,7 +59,8 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint"), normalized_text(F.col("text")).alias("content")).withColumn(
         "digest", text_digest(F.col("content"))
     )
-    grouped = rows.select("doc_id", "digest").join(repeated_texts(rows), "digest", "left")
+    repeated = materialize_small(repeated_texts(rows), "repeated-texts")
+    grouped = rows.select("doc_id", "digest").join(repeated, "digest", "left")
     alone = F.col("group_size").isNull()
     return grouped.select(
         "doc_id",
