@@ -75,7 +75,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     digest = text_digest(normalized_text(F.col("text")))
     rows = docs.select(F.col("doc_id").cast("bigint"), normalized_text(F.col("text")).alias("content")).withColumn("digest", text_digest(F.col("content")))
     repeated = materialize_small(repeated_texts(rows), "repeated-texts").select(F.col("digest").alias("dedup_digest"), F.col("keep_id").alias("dedup_keep_id"))
-    judged = docs.join(repeated, digest == F.col("dedup_digest"), "left")
+    judged = docs.join(repeated.hint("merge"), digest == F.col("dedup_digest"), "left")
     return judged.where(F.col("dedup_digest").isNull() | docs["doc_id"].eqNullSafe(F.col("dedup_keep_id"))).select(*[docs[c] for c in docs.columns])
 
 
