@@ -74,9 +74,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each text is kept once, with all their columns."""
     digest = text_digest(normalized_text(F.col("text")))
     rows = docs.select(F.col("doc_id").cast("bigint"), normalized_text(F.col("text")).alias("content")).withColumn("digest", text_digest(F.col("content")))
-    repeated = materialize_small(repeated_texts(rows), "repeated-texts").select(F.col("digest").alias("dedup_digest"), F.col("keep_id").alias("dedup_keep_id"))
-    judged = docs.join(repeated.hint("merge"), digest == F.col("dedup_digest"), "left")
-    return judged.where(F.col("dedup_digest").isNull() | docs["doc_id"].eqNullSafe(F.col("dedup_keep_id"))).select(*[docs[c] for c in docs.columns])
+    repeated = materialize_small(repeated_texts(rows), "repeated-texts").hint("merge")  # it grows with the corpus
+    judged = docs.select(F.struct("*").alias("document"), digest.alias("of")).join(repeated, F.col("of") == F.col("digest"), "left")
+    return judged.where(F.col("digest").isNull() | F.col("document.doc_id").eqNullSafe(F.col("keep_id"))).select("document.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,21 +81,22 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, sou
     their text; rows equal in id draw alike.
     """
     rates = materialize_small(repetition_rates(materialize_small(source_sizes(docs, source), "source-sizes"), weights), "repetition-rates")
-    key = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    key = F.coalesce(F.col("document.doc_id").cast("bigint"), F.xxhash64("document.text"))
     drawn = F.aggregate(
         F.sequence(F.lit(1), F.col("draws").cast("int")),
         F.lit(0),
         lambda total, n: total + F.size(F.filter("upto", lambda chance: chance <= _uniform(key, n, F.lit(seed)))),
     )
-    columns = [docs[c] for c in docs.columns if c != "copy"]
     copies = (
-        docs.join(rates, docs[source].eqNullSafe(rates.mix_source))
-        .select(*columns, drawn.alias("mix_copies"))
-        .where("mix_copies > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-        .withColumn("mix_order", F.xxhash64(key, "copy", F.lit(seed + 1)))
+        docs.drop("copy")
+        .select(F.struct("*").alias("document"))
+        .join(rates, F.col(f"document.{source}").eqNullSafe(F.col("mix_source")))
+        .select("document", drawn.alias("copies"))
+        .where("copies > 0")
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .withColumn("place", F.xxhash64(key, "copy", F.lit(seed + 1)))
     )
-    return copies.repartition("mix_order").sortWithinPartitions("mix_order").drop("mix_order", "mix_copies")
+    return copies.repartition("place").sortWithinPartitions("place").select("document.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

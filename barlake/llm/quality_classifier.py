@@ -144,22 +144,22 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text counts. Null texts score as empty ones. A column of that
     name is replaced.
     """
-    rows = docs.drop("quality_score").withColumn("quality_text", F.col("text").cast("string"))
-    kept = rows.columns[:-1]
+    rows = docs.drop("quality_score").withColumn("text", F.col("text").cast("string"))
+    names, place = rows.columns, rows.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = [text_features(text.as_py()) for text in batch.column(len(kept))]
+            features = [text_features(text.as_py()) for text in batch.column(place)]
             scores = model.score(np.stack(features)) if features else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(scores, pa.float64())], names=[*kept, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*names, "quality_score"])
 
-    return rows.mapInArrow(score, StructType([*rows.schema.fields[:-1], StructField("quality_score", DoubleType())]))
+    return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField("quality_score", DoubleType())]))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches the threshold, with all their columns."""
     scored = score_quality(docs, fit_quality_model(docs, labels))
-    return scored.where(F.col("quality_score") >= threshold).select(*docs.columns)
+    return scored.where(F.col("quality_score") >= threshold).drop("quality_score")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
