@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = "yyyy-MM-dd"
 # Shape check done before parsing: four digits, dash, two digits, dash, two digits.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_bar_date(col: Column | str) -> Column:

@@ -7,8 +7,8 @@ headers cannot be read by it correctly in one pass. Instead the files are
 read as numbered lines (splittable text, see ``numbered_lines``), and every
 data line is bound to the header of its own file by name:
 
-* ``from_csv`` splits a line into fields (quotes removed, quoted commas
-  kept), a line cut short gives NULL for the missing fields;
+* a pattern splits a line into any number of fields (quotes removed, quoted
+  commas kept), a line cut short gives NULL for the missing fields;
 * the header row of each file is joined to that file's lines on the file
   name (one header row per file);
 * each bar column takes the field at its header position, then is cast:
@@ -30,10 +30,10 @@ from barlake.session import materialize_small
 
 # Names bound from each file's header, and the numeric text patterns accepted.
 BAR_FIELDS = ("date", "ticker", "open", "high", "low", "close", "volume")
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-MAX_FIELDS = 12
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+# One field and the comma after it: quoted, with doubled quotes inside, or plain.
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 BAR_CSV_SCHEMA_DDL = (
     "file_name string, line_no int, date date, ticker string, open double, high double, "
@@ -42,14 +42,17 @@ BAR_CSV_SCHEMA_DDL = (
 
 
 def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    def value(text: Column) -> Column:
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.rlike(r'(?s)^".*"\z'), inner).otherwise(F.nullif(text, F.lit("")))
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), F.lit(1)), value)
 
 
 def _price(text: Column) -> Column:
     return (
         F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-        .when(F.lower(text) == "nan", F.lit(float("nan")))
+        .when(text == "NaN", F.lit(float("nan")))
     )
 
 
@@ -136,9 +139,11 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Within a split the lines keep file order and consecutive
     ``monotonically_increasing_id`` values; a small table of the splits (one
     row per file split: first id, line count, lines before it in its file)
-    turns them into 1-based line numbers per file.
+    turns them into 1-based line numbers per file. How Spark splits files may
+    change while a cluster grows, so the lines are stored once with their
+    splits, and both sides read that copy.
     """
-    raw = (
+    scanned = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .text(folder)
@@ -149,6 +154,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_seq"),
         )
     )
+    raw = materialize_small(scanned, "csv_lines")
     blocks = raw.groupBy("file_name", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = materialize_small(
@@ -167,16 +173,25 @@ def read_bar_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return parse_bar_csv_lines(numbered_lines(spark, folder), size_headers=True)
 
 
+# Types tried for a scanned column, narrowest first; text is what remains.
+INFERRED_TYPES = ("int", "bigint", "double", "date")
+
+
 def scan_bar_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files with a header and inferred types, bound by position.
+    """CSV files with a header, bound by its names, and types inferred from the data.
 
-    The plain header-and-inference reader: it costs an extra pass for
-    inference and assumes every file has the first file's column order.
+    A column gets the first type that reads all its non-null values. The
+    inference is one aggregation over the bound text columns.
     """
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .csv(folder)
-    )
+    clean = numbered_lines(spark, folder).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    headers = materialize_small(clean.where("line_no = 1").select("file_name", _header(F.col("line")).alias("_header")), "csv_headers")
+    data = clean.where((F.col("line_no") > 1) & (F.length("line") > 0)).withColumn("_fields", _fields(F.col("line"))).join(headers, "file_name")
+
+    def field(name: str) -> Column:
+        pos = F.array_position("_header", name)
+        return F.when(pos > 0, F.try_element_at("_fields", pos.cast("int")))
+
+    text = data.select(*[field(name).alias(name) for name in BAR_FIELDS])
+    fits = text.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(f"{c} {t}") for c in BAR_FIELDS for t in INFERRED_TYPES]).first()
+    types = {c: next((t for t in INFERRED_TYPES if fits[f"{c} {t}"] == 0), "string") for c in BAR_FIELDS}
+    return text.select(*[F.col(c).cast(types[c]).alias(c) for c in BAR_FIELDS])
