@@ -42,6 +42,10 @@ class UpsertLog:
         if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession, int(batch_id))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows a batch wrote, without computing it again."""
+        return spark.read.parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+
     def _snapshot(self, spark: SparkSession) -> tuple[DataFrame, int] | None:
         try:
             snapshots = spark.read.parquet(f"{self.path}/{SNAPSHOT_FOLDER}")

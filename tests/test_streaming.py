@@ -89,7 +89,7 @@ def test_correction_stream_equals_batch(spark, sf_tiny):
     def start(landing, work):
         stream = parquet_stream(spark, landing, fixes.schema, 1)
         return corrections.start_correction_stream(
-            stream, os.path.join(work, "w"), os.path.join(work, "c"), bars=bars, table_path=table
+            stream, os.path.join(work, "w"), os.path.join(work, "c"), table_path=table
         )
 
     # Publication order reversed: late lower revisions must not win.
