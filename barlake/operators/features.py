@@ -25,12 +25,17 @@ def frequency_index(df: DataFrame, col: str, index_col: str, count_col: str = "n
     its index: rank from 0 by count descending, ties by value ascending.
 
     This is the ordering MLlib's ``StringIndexer(stringOrderType="frequencyDesc")``
-    uses. The ranking window has no partition key, but it runs after the
-    aggregation, over one row per distinct value.
+    uses. The values are dealt to tasks by range, ranked there, and moved up by
+    the number of values in earlier ranges, so no task ranks them all.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    w = Window.orderBy(F.desc(count_col), F.asc(col))
-    return counts.withColumn(index_col, (F.row_number().over(w) - 1).cast("double"))
+    order = [F.desc(count_col), F.asc(col)]
+    dealt = materialize_small(counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "value_counts")
+    ranges = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))  # one row per task
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return dealt.join(offsets, "_range").select(col, count_col, (F.col("_before") + rank).cast("double").alias(index_col))
 
 
 def one_hot(index: DataFrame, index_col: str, size_col: str, out_col: str) -> DataFrame:
@@ -49,9 +54,7 @@ def one_hot(index: DataFrame, index_col: str, size_col: str, out_col: str) -> Da
 def ticker_encodings(sma: DataFrame) -> DataFrame:
     """Per ticker of the moving-average table: n, ticker_index and ticker_encoded."""
     idx = frequency_index(sma, "ticker", "ticker_index")
-    # k, the number of tickers, counted over the (small) index table itself.
-    k = F.count(F.lit(1)).over(Window.partitionBy())
-    return one_hot(idx.withColumn("_k", k), "ticker_index", "_k", "ticker_encoded").drop("_k")
+    return one_hot(idx.withColumn("_k", F.lit(idx.count())), "ticker_index", "_k", "ticker_encoded").drop("_k")
 
 
 def with_ticker_encoding(sma: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def with_ticker_encoding(sma: DataFrame) -> DataFrame:
     k-wide array is ever shipped through a join.
     """
     idx = frequency_index(sma, "ticker", "ticker_index")
-    idx = idx.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy())).select("ticker", "ticker_index", "_k")
+    idx = idx.withColumn("_k", F.lit(idx.count())).select("ticker", "ticker_index", "_k")
     joined = sma.join(materialize_small(idx, "ticker_index"), "ticker", "inner")
     return one_hot(joined, "ticker_index", "_k", "ticker_encoded").drop("_k")
 

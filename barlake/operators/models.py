@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.session import materialize_small
@@ -45,12 +45,10 @@ def fit_close(train: DataFrame) -> DataFrame:
         F.covar_pop("sma", "close").alias("_cxy"),
         F.var_pop("sma").alias("_vxx"),
     )
-    # The shared slope sums over the per-ticker rows (one per ticker), so it is
-    # a window over that small table rather than a second pass over the data.
-    everyone = Window.partitionBy()
-    slope = F.try_divide(
-        F.sum(F.col("_cxy") * F.col("n")).over(everyone), F.sum(F.col("_vxx") * F.col("n")).over(everyone)
-    )
+    # Stored once: the shared slope sums over it, then every ticker reads it.
+    per_ticker = materialize_small(per_ticker, "close_moments")
+    shared = per_ticker.agg(F.try_divide(F.sum(F.col("_cxy") * F.col("n")), F.sum(F.col("_vxx") * F.col("n")))).first()[0]
+    slope = F.lit(shared).cast("double")
     return per_ticker.select(
         "ticker",
         slope.alias("slope"),
@@ -113,15 +111,13 @@ def regression_metrics(scored: DataFrame, label: str = "close", prediction: str
 
 PRICE_FEATURES = ("open", "high", "low", "close")
 MAX_ITER = 100
-# Each optimiser iteration is one pass over the training rows; partitions
-# smaller than this cost more in task overhead than they add in parallelism.
-MIN_ROWS_PER_PARTITION = 500_000
 
 
 @dataclass
 class DirectionModel:
     model: LogisticRegressionModel
     labels: list[str]
+    shares: list[float]  # of the labels among the training rows
 
     def terms(self, spark) -> DataFrame:
         """(direction, term, estimate) rows: intercept then one per price feature.
@@ -147,20 +143,19 @@ def price_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.array(*PRICE_FEATURES)))
 
 
+def _has_nan_price() -> Column:
+    return F.greatest(*[F.isnan(c).cast("int") for c in PRICE_FEATURES]) == 1
+
+
 def fit_direction(train: DataFrame, labels: list[str], index_col: str = "direction_index") -> DirectionModel:
     """Fit the unregularised logistic regression on indexed training rows.
 
     Rows with a NaN price carry no usable gradient and are left out of the
     fit (they are still scored).
     """
-    usable = train
-    for c in PRICE_FEATURES:
-        usable = usable.where(~F.isnan(c))
-    rows = usable.count()
-    parts = usable.rdd.getNumPartitions()
-    wanted = max(1, min(parts, -(-rows // MIN_ROWS_PER_PARTITION)))
-    if wanted < parts:
-        usable = usable.coalesce(wanted)
+    usable = train.where(~_has_nan_price())
+    counts = {int(r[index_col]): r["count"] for r in train.groupBy(index_col).count().collect()}
+    shares = [counts.get(i, 0) / max(sum(counts.values()), 1) for i in range(len(labels))]
     lr = LogisticRegression(
         featuresCol="features",
         labelCol=index_col,
@@ -171,15 +166,22 @@ def fit_direction(train: DataFrame, labels: list[str], index_col: str = "directi
         family="auto",
     )
     model = lr.fit(price_vector(usable).select("features", index_col))
-    return DirectionModel(model=model, labels=labels)
+    return DirectionModel(model=model, labels=labels, shares=shares)
 
 
 def predict_direction(model: DirectionModel, rows: DataFrame) -> DataFrame:
-    """Score rows: probability array, prediction index and predicted_direction."""
+    """Score rows: probability array, prediction index and predicted_direction.
+
+    Prices that are NaN tell nothing, so such rows get the training rows'
+    shares of the labels.
+    """
     scored = model.model.transform(price_vector(rows))
     labels = F.array(*[F.lit(x) for x in model.labels])
+    shares = F.array(*[F.lit(x) for x in model.shares])
+    likeliest = float(max(range(len(model.shares)), key=model.shares.__getitem__))
     return (
-        scored.withColumn("probability", vector_to_array("probability"))
+        scored.withColumn("probability", F.when(_has_nan_price(), shares).otherwise(vector_to_array("probability")))
+        .withColumn("prediction", F.when(_has_nan_price(), F.lit(likeliest)).otherwise(F.col("prediction")))
         .withColumn("predicted_direction", F.element_at(labels, F.col("prediction").cast("int") + 1))
         .drop("features", "rawPrediction")
     )

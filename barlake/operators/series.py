@@ -16,22 +16,16 @@ attached to the following buckets by an equi-join. A heavily traded symbol is
 thus spread over as many tasks as it has buckets, and the side table grows
 with ``n`` times the number of buckets, not with the data.
 
-Splitting costs a second pass over the bars, so by default (``bucket="auto"``)
-it is used only when one aggregation over the ticker column finds a ticker
-larger than ``barlake.series.maxRowsPerTicker`` rows (Spark conf, default
-two million); otherwise one window partition per ticker is the cheaper plan.
-
-Repeats. A bucket cannot split one (ticker, date) key. When one key holds
-more than ``barlake.series.maxRowsPerKey`` rows (a large group of identical
-copies), the windows run over distinct rows with their copy counts (combined
-map-side) and the copies are expanded afterwards, in chunks spread over
-tasks (``_collapsed_lags``).
+Repeats. A bucket cannot split one (ticker, date) key, and one key may hold a
+large group of identical copies. So the windows run over distinct rows with
+their copy counts (combined map-side), and the copies are expanded
+afterwards, in chunks spread over tasks (``_collapsed_lags``).
+
+The same plan runs at every size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,14 +37,6 @@ from barlake.operators.bars import BAR_COLUMNS, keyed_bars
 ORDER_COLUMNS = ("date", "close", "open", "high", "low", "volume")
 SMA_WINDOW = 10
 
-# With bucket="auto", a ticker holding more rows than this is split into
-# calendar buckets; below it one window partition per ticker is cheaper.
-MAX_ROWS_PER_TICKER_CONF = "barlake.series.maxRowsPerTicker"
-DEFAULT_MAX_ROWS_PER_TICKER = 2_000_000
-# With collapse="auto", a (ticker, date) key holding more rows than this makes
-# the windows run over distinct rows with copy counts.
-MAX_ROWS_PER_KEY_CONF = "barlake.series.maxRowsPerKey"
-DEFAULT_MAX_ROWS_PER_KEY = 100_000
 # Identical copies beyond the window length are generated this many per task.
 COPY_CHUNK = 1_000_000
 
@@ -60,56 +46,9 @@ _BUCKETS = {
 }
 
 
-def _order(desc: bool = False) -> list[Column]:
-    if desc:
-        return [F.desc_nulls_last(c) for c in ORDER_COLUMNS]
-    return [F.asc_nulls_first(c) for c in ORDER_COLUMNS]
-
-
-def ticker_window(desc: bool = False):
-    return Window.partitionBy("ticker").orderBy(*_order(desc))
-
-
-@dataclass
-class SeriesPlan:
-    """How to partition the per-ticker windows.
-
-    ``bucket``: None for one window partition per ticker, or "year" / "month"
-    to split each ticker into calendar buckets. ``collapse``: window over
-    distinct rows with their copy counts instead of every copy.
-    """
-
-    bucket: str | None
-    collapse: bool
-
-
-def choose_plan(bars: DataFrame, bucket: str | None = "auto", collapse: bool | str = "auto") -> SeriesPlan:
-    """Resolve "auto" from the sizes of the largest ticker and the largest key.
-
-    One job over the ticker and date columns: rows per (ticker, date), then
-    per ticker, combined map-side at each level; it returns two numbers. A
-    ticker above ``barlake.series.maxRowsPerTicker`` rows is split by year; a
-    (ticker, date) key above ``barlake.series.maxRowsPerKey`` rows (a large
-    group of repeats) turns on the collapsed plan.
-    """
-    if bucket != "auto" and collapse != "auto":
-        return SeriesPlan(bucket, bool(collapse))
-    conf = bars.sparkSession.conf
-    max_ticker = int(conf.get(MAX_ROWS_PER_TICKER_CONF, str(DEFAULT_MAX_ROWS_PER_TICKER)))
-    max_key = int(conf.get(MAX_ROWS_PER_KEY_CONF, str(DEFAULT_MAX_ROWS_PER_KEY)))
-    per_key = bars.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
-    per_ticker = per_key.groupBy("ticker").agg(F.sum("_n").alias("_rows"), F.max("_n").alias("_key"))
-    largest_ticker, largest_key = per_ticker.agg(F.max("_rows"), F.max("_key")).first()
-    if bucket == "auto":
-        bucket = "year" if largest_ticker is not None and largest_ticker > max_ticker else None
-    if collapse == "auto":
-        collapse = largest_key is not None and largest_key > max_key
-    return SeriesPlan(bucket, bool(collapse))
-
-
-def choose_bucket(bars: DataFrame, bucket: str | None) -> str | None:
-    """The bucket part of ``choose_plan``."""
-    return choose_plan(bars, bucket, collapse=False).bucket
+def _order(columns: list[str], desc: bool = False) -> list[Column]:
+    present = [c for c in ORDER_COLUMNS if c in columns]
+    return [F.desc_nulls_last(c) if desc else F.asc_nulls_first(c) for c in present]
 
 
 def _window_lags(
@@ -117,7 +56,7 @@ def _window_lags(
 ) -> DataFrame:
     """Lags of ``value`` over every row of ``bars`` (one row per position)."""
     if bucket is None:
-        w = ticker_window()
+        w = Window.partitionBy("ticker").orderBy(*_order(bars.columns))
         out = bars.select(
             "*",
             *[F.lag(value, k).over(w).alias(f"{prefix}{k}") for k in range(1, n + 1)],
@@ -125,14 +64,14 @@ def _window_lags(
         )
         return out
     if bucket not in _BUCKETS:
-        raise ValueError(f"bucket must be None, 'auto' or one of {sorted(_BUCKETS)}")
+        raise ValueError(f"bucket must be None or one of {sorted(_BUCKETS)}")
 
     cols = bars.columns
     own = bars.withColumn("_bucket", _BUCKETS[bucket]()).withColumn("_context", F.lit(False))
 
     # Last n rows of every (ticker, bucket): a group limit, evaluated partially
     # before the shuffle.
-    w_tail = Window.partitionBy("ticker", "_bucket").orderBy(*_order(desc=True))
+    w_tail = Window.partitionBy("ticker", "_bucket").orderBy(*_order(cols, desc=True))
     tails = (
         own.withColumn("_from_end", F.row_number().over(w_tail))
         .where(F.col("_from_end") <= n)
@@ -140,7 +79,7 @@ def _window_lags(
     )
     # Number the tail rows of each ticker in series order; a bucket's context
     # is the n tail rows just before its own first tail row.
-    w_pos = Window.partitionBy("ticker").orderBy("_bucket", *_order())
+    w_pos = Window.partitionBy("ticker").orderBy("_bucket", *_order(cols))
     numbered = tails.withColumn("_pos", F.row_number().over(w_pos))
     starts = numbered.groupBy("ticker", "_bucket").agg(F.min("_pos").alias("_start"))
     context = (
@@ -151,7 +90,7 @@ def _window_lags(
         .select(*cols, "_bucket", F.lit(True).alias("_context"))
     )
     both = own.unionByName(context)
-    w = Window.partitionBy("ticker", "_bucket").orderBy(*_order())
+    w = Window.partitionBy("ticker", "_bucket").orderBy(*_order(cols))
     out = both.select(
         "*",
         *[F.lag(value, k).over(w).alias(f"{prefix}{k}") for k in range(1, n + 1)],
@@ -224,9 +163,9 @@ def ordered_lags(
     value: str,
     n: int,
     prefix: str = "lag_",
-    bucket: str | None = "auto",
+    bucket: str | None = "year",
     marker: str | None = None,
-    collapse: bool | str = "auto",
+    collapse: bool = True,
 ) -> DataFrame:
     """Add ``{prefix}1 .. {prefix}n``: ``value`` k rows earlier in the ticker.
 
@@ -236,18 +175,15 @@ def ordered_lags(
     previous row" can be told apart). ``bucket=None`` uses a single window per
     ticker; "year" or "month" split each ticker's series as described in the
     module notes. ``collapse=True`` windows over distinct rows with copy
-    counts. "auto" picks both from the data's sizes (``choose_plan``). Every
-    choice gives the same rows.
+    counts. Every choice gives the same rows.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    plan = choose_plan(bars, bucket, collapse)
-    if plan.collapse:
-        return _collapsed_lags(bars, value, n, prefix, plan.bucket, marker)
-    return _window_lags(bars, value, n, prefix, plan.bucket, marker)
+    lags = _collapsed_lags if collapse else _window_lags
+    return lags(bars, value, n, prefix, bucket, marker)
 
 
-def prev_close(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
+def prev_close(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
     """Keyed bars plus ``prev_close``: the previous row's close, 0 on a ticker's first row.
 
     A NULL or NaN previous close is kept as it is; only "no previous row" is 0.
@@ -265,21 +201,21 @@ def require_prev_close(with_prev: DataFrame) -> DataFrame:
     return with_prev.where(F.col("prev_close").isNotNull() & (F.col("prev_close") != 0))
 
 
-def labelled_bars(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
+def labelled_bars(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
     """Bars with a usable previous close and their UP / DOWN / UNCHANGED label."""
     return require_prev_close(prev_close(bars, bucket)).withColumn(
         "direction", price_direction("close", "prev_close")
     )
 
 
-def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "auto") -> DataFrame:
+def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year") -> DataFrame:
     """Each bar with its n preceding closes; only complete rows are kept.
 
     A row needs its date, ticker, close and all n lags non-NULL and not NaN,
     so each ticker loses its first n rows and one NULL close removes up to
     n + 1 rows.
     """
-    keyed = keyed_bars(bars).select(*BAR_COLUMNS)
+    keyed = keyed_bars(bars).select("date", "ticker", "close")
     lagged = ordered_lags(keyed, "close", n, bucket=bucket)
     needed = ["close"] + [f"lag_{k}" for k in range(1, n + 1)]
     complete = F.lit(True)
@@ -288,7 +224,7 @@ def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "auto"
     return lagged.where(complete).select("date", "ticker", *needed)
 
 
-def sma_rows(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "auto") -> DataFrame:
+def sma_rows(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year") -> DataFrame:
     """The moving-average table: complete lag rows plus ``sma``, the mean of the n lags.
 
     The current close is excluded from its own average.
@@ -322,7 +258,7 @@ def current_sma_global(sma: DataFrame, n: int = SMA_WINDOW) -> DataFrame:
     return newest.groupBy("ticker").agg(F.avg("close").alias("current_sma"))
 
 
-def direction_counts(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
+def direction_counts(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
     """UP / DOWN / UNCHANGED counts per ticker over rows with all four prices."""
     labelled = labelled_bars(bars, bucket)
     priced = labelled.where(
@@ -334,7 +270,7 @@ def direction_counts(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
     return priced.groupBy("ticker", "direction").agg(F.count(F.lit(1)).alias("n"))
 
 
-def close_to_close_return(bars: DataFrame, bucket: str | None = "auto") -> DataFrame:
+def close_to_close_return(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
     """Each keyed bar's return against the previous row's close, in percent.
 
     ``(close - prev_close) / prev_close * 100`` rounded half away from zero

@@ -26,7 +26,8 @@ def return_quantiles(bars: DataFrame, relative_error: float = 0.01) -> DataFrame
     """
     if not 0 < relative_error < 1:
         raise ValueError("relative_error must lie in (0, 1)")
-    accuracy = int(math.ceil(1.0 / relative_error))
+    # Merged summaries can miss the asked accuracy by a small factor.
+    accuracy = int(math.ceil(4.0 / relative_error))
     r = daily_return("open", "close")
     returns = bars.select("ticker", r.alias("r")).where(F.col("r").isNotNull() & ~F.isnan("r"))
     q = F.percentile_approx("r", list(QUANTILES), accuracy)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barlake.operators import features, models, series
 from barlake.plans.catalog import Tables
 from barlake.plans.series_jobs import CURRENT_SMA_SQL, SMA_ROWS_SQL, TICKER_INDEX_SQL, duck_split
-from barlake.session import cut_lineage
+from barlake.session import cut_lineage, work_root
 
 DEFAULT_SEED = 42
 
@@ -156,9 +156,26 @@ def build_forecast(bars: DataFrame, seed: int = DEFAULT_SEED, n: int = series.SM
     )
 
 
-def next_day_forecast(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each ticker's next close forecast from its latest ten closes."""
-    return build_forecast(Tables(spark, folder).bars(), seed).forecast
+def _write_program(spark: SparkSession, output: str, result: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """Write a program's result and its reports under ``output``, replacing earlier ones."""
+    for name, report in reports.items():
+        report.coalesce(1).write.mode("overwrite").parquet(f"{output}/{name}")
+    result.write.mode("overwrite").parquet(f"{output}/result")
+    return spark.read.parquet(f"{output}/result")
+
+
+def next_day_forecast(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """Each ticker's next close forecast from its latest ten closes.
+
+    Writes the forecast to ``result`` and the model's errors to
+    ``training_metrics`` and ``test_metrics`` under ``output`` (by default a
+    new work folder).
+    """
+    run = build_forecast(Tables(spark, folder).bars(), seed)
+    reports = {"training_metrics": run.training_metrics, "test_metrics": run.test_metrics}
+    return _write_program(spark, output or work_root(spark, "next_day_forecast"), run.forecast, reports)
 
 
 NEXT_DAY_FORECAST_SQL = f"""
@@ -241,7 +258,14 @@ def direction_accuracy(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
     return build_direction_classifier(Tables(spark, folder).bars(), seed).accuracy
 
 
-def direction_classification(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The whole classifier program; returns the scored held-out rows."""
+def direction_classification(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """The whole classifier program; returns the scored held-out rows.
+
+    Writes them to ``result`` and the accuracy and test error to ``accuracy``
+    under ``output`` (by default a new work folder).
+    """
     run = build_direction_classifier(Tables(spark, folder).bars(), seed)
-    return run.predictions.select("ticker", "date", "direction", "predicted_direction")
+    scored = run.predictions.select("ticker", "date", "direction", "predicted_direction")
+    return _write_program(spark, output or work_root(spark, "direction_classification"), scored, {"accuracy": run.accuracy})

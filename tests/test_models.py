@@ -68,7 +68,7 @@ def test_direction_classifier(spark, sf_small):
     preds = run.predictions.select("probability", "predicted_direction", "prediction").collect()
     labels = set(run.model.labels)
     for r in preds[:200]:
-        assert sum(r["probability"]) == pytest.approx(1.0) or any(np.isnan(r["probability"]))
+        assert sum(r["probability"]) == pytest.approx(1.0)
         assert r["predicted_direction"] in labels
     terms = run.model.terms(spark).collect()
     assert len(terms) == 5 * len(run.model.labels)

@@ -100,15 +100,12 @@ def test_windows_are_partitioned(spark, sf_small):
     assert "SinglePartition" not in plan
 
 
-def test_auto_bucket_splits_only_large_tickers(spark, sf_small):
+def test_lags_read_three_columns_and_equal_one_window(spark, sf_small):
     bars = Tables(spark, sf_small).bars()
-    assert series.choose_bucket(bars, "auto") is None
-    spark.conf.set(series.MAX_ROWS_PER_TICKER_CONF, "100")
-    try:
-        assert series.choose_bucket(bars, "auto") == "year"
-        split = series.close_lags(bars)
-    finally:
-        spark.conf.unset(series.MAX_ROWS_PER_TICKER_CONF)
+    split = series.close_lags(bars)
+    assert "ReadSchema: struct<date:string,ticker:string,close:double>" in split._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
     plain = series.close_lags(bars, bucket=None)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
@@ -137,14 +134,8 @@ def test_collapsed_lags_equal_window(spark, monkeypatch, bucket):
     assert plain.exceptAll(folded).count() == 0 and folded.exceptAll(plain).count() == 0
 
 
-def test_auto_collapse_on_large_key(spark, sf_small):
+def test_default_plan_equals_one_window_on_copies(spark):
     bars = _copies_bars(spark)
-    assert not series.choose_plan(bars).collapse
-    spark.conf.set(series.MAX_ROWS_PER_KEY_CONF, "5")
-    try:
-        assert series.choose_plan(bars).collapse
-        folded = series.sma_rows(bars)
-    finally:
-        spark.conf.unset(series.MAX_ROWS_PER_KEY_CONF)
+    folded = series.sma_rows(bars)
     plain = series.sma_rows(bars, bucket=None)
     assert folded.exceptAll(plain).count() == 0 and plain.exceptAll(folded).count() == 0
