@@ -17,8 +17,8 @@ thus spread over as many tasks as it has buckets, and the side table grows
 with ``n`` times the number of buckets, not with the data.
 
 Repeats. A bucket cannot split one (ticker, date) key, and one key may hold a
-large group of identical copies. So the windows run over distinct rows with
-their copy counts (combined map-side), and the copies are expanded
+large group of identical copies. Copies are counted first (combined map-side),
+the windows see only as many as can matter, and the others are added
 afterwards, in chunks spread over tasks (``_collapsed_lags``).
 
 The same plan runs at every size.
@@ -102,60 +102,32 @@ def _window_lags(
 def _collapsed_lags(
     bars: DataFrame, value: str, n: int, prefix: str, bucket: str | None, marker: str | None
 ) -> DataFrame:
-    """Lags computed over distinct rows and their copy counts, then expanded.
-
-    Identical rows are adjacent in series order and carry the same value, so
-    the window needs each distinct row once with its count c. For the j-th
-    copy (from 0) the lag k is the row's own value when k <= j, else the
-    value k - j positions before the first copy, read from the previous n
-    distinct rows expanded by their counts. Only the first min(c, n) copies
-    differ; the other c - n copies are identical (all lags are the row's own
-    value) and are generated in chunks spread over tasks, so no task holds a
-    large group of copies.
+    """Lags computed over at most ``n`` copies of each row; the others are added after.
+
+    Identical rows are adjacent in series order. A lag reaches back n rows, so
+    n copies of a row look the same to whatever follows as any larger number,
+    and from the n-th copy on, all lags are the row's own value. Those further
+    copies need no window; they are generated in chunks spread over tasks, so
+    no task holds a large group of copies.
     """
     cols = bars.columns
     distinct = bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    cells = distinct.withColumn("_cell", F.struct(F.col(value).alias("v"), F.col("_copies").alias("c")))
-    lagged = _window_lags(cells, "_cell", n, "_cell_", bucket, None)
-    prev_cells = F.filter(F.array(*[F.col(f"_cell_{k}") for k in range(1, n + 1)]), lambda x: x.isNotNull())
-    expanded_prev = F.slice(
-        F.flatten(F.transform(prev_cells, lambda x: F.array_repeat(x["v"], F.least(x["c"], F.lit(n)).cast("int")))),
-        1,
-        n,
-    )
-    base = lagged.select(*cols, "_copies", expanded_prev.alias("_prev"))
-
-    head = base.select(
-        "*", F.posexplode(F.sequence(F.lit(0), F.least(F.col("_copies"), F.lit(n)).cast("int") - 1)).alias("_j", "_x")
-    )
-    head_out = head.select(
-        *cols,
-        *[
-            F.when(F.col("_j") >= k, F.col(value))
-            .otherwise(F.try_element_at("_prev", (F.lit(k) - F.col("_j")).cast("int")))
-            .alias(f"{prefix}{k}")
-            for k in range(1, n + 1)
-        ],
-        *([((F.col("_j") > 0) | (F.size("_prev") > 0)).alias(marker)] if marker else []),
-    )
+    first = distinct.select(*cols, F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(n)).cast("int")))).select(*cols)
+    lagged = _window_lags(first, value, n, prefix, bucket, marker)
 
     extra = F.col("_copies") - F.lit(n)
     chunks = (
-        base.where(F.col("_copies") > n)
+        distinct.where(F.col("_copies") > n)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((extra - 1) / F.lit(COPY_CHUNK)).cast("long"))))
         .repartition("ticker", "date", "_chunk")
     )
-    tail_out = chunks.withColumn(
-        "_i",
-        F.explode(
-            F.sequence(F.lit(1).cast("long"), F.least(F.lit(COPY_CHUNK).cast("long"), extra - F.col("_chunk") * COPY_CHUNK))
-        ),
-    ).select(
+    in_chunk = F.least(F.lit(COPY_CHUNK).cast("long"), extra - F.col("_chunk") * COPY_CHUNK)
+    further = chunks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk))).select(
         *cols,
         *[F.col(value).alias(f"{prefix}{k}") for k in range(1, n + 1)],
         *([F.lit(True).alias(marker)] if marker else []),
     )
-    return head_out.unionByName(tail_out)
+    return lagged.unionByName(further)
 
 
 def ordered_lags(
@@ -174,8 +146,8 @@ def ordered_lags(
     is true when the row has a previous row at all (so a NULL value and "no
     previous row" can be told apart). ``bucket=None`` uses a single window per
     ticker; "year" or "month" split each ticker's series as described in the
-    module notes. ``collapse=True`` windows over distinct rows with copy
-    counts. Every choice gives the same rows.
+    module notes. ``collapse=True`` keeps large groups of
+    copies out of the windows. Every choice gives the same rows.
     """
     if n < 1:
         raise ValueError("n must be at least 1")

@@ -23,7 +23,8 @@ DEFAULT_SEED = 42
 
 
 def _sma(spark: SparkSession, folder: str) -> DataFrame:
-    return series.sma_rows(Tables(spark, folder).bars())
+    """The moving-average table, computed once for the fit and the scoring."""
+    return cut_lineage(series.sma_rows(Tables(spark, folder).bars()))
 
 
 def _split_sma(sma: DataFrame, seed: int) -> DataFrame:

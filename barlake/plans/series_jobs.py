@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barlake.operators import features, series
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import duck_round, typed_bars_sql
-from barlake.session import materialize_small
+from barlake.session import cut_lineage, materialize_small
 
 _BARS = typed_bars_sql()
 _KEYED = f"(SELECT * FROM {_BARS} b WHERE date IS NOT NULL AND ticker IS NOT NULL)"
@@ -168,7 +168,7 @@ DISTINCT_TICKER_ENCODINGS_SQL = f"SELECT ticker, ticker_index, ticker_encoded FR
 
 def ticker_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Every moving-average row with its ticker's index and one-hot encoding."""
-    sma = series.sma_rows(Tables(spark, folder).bars())
+    sma = cut_lineage(series.sma_rows(Tables(spark, folder).bars()))
     return features.with_ticker_encoding(sma).select("date", "ticker", "ticker_index", "ticker_encoded")
 
 
@@ -180,7 +180,7 @@ FROM ({SMA_ROWS_SQL}) s JOIN {_ENCODED_TICKERS} e ON s.ticker = e.ticker
 
 def sma_formula_features(spark: SparkSession, folder: str) -> DataFrame:
     """``close ~ sma + ticker_encoded`` as feature arrays and labels."""
-    sma = series.sma_rows(Tables(spark, folder).bars())
+    sma = cut_lineage(series.sma_rows(Tables(spark, folder).bars()))
     return features.sma_formula_features(features.with_ticker_encoding(sma))
 
 
