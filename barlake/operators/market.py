@@ -188,3 +188,62 @@ def ticker_summary(bars: DataFrame, current_sma: DataFrame) -> DataFrame:
         "annualized_volatility",
         "current_sma",
     )
+
+
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """One open, high, low, close and volume bar per ticker and calendar month.
+
+    Of rows sharing a (ticker, date) the greatest counts. NULL and NaN values
+    are passed over; ``sessions`` is the number of dates.
+    """
+    prices = ("open", "high", "low", "close")
+    usable = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in prices]
+    days = (
+        bars.where("date is not null and ticker is not null")
+        .groupBy("ticker", "date")
+        .agg(F.max(F.struct("close", "open", "high", "low", "volume")).alias("bar"))
+        .select("ticker", "date", "bar.*")
+        .select("ticker", "date", *usable, "volume")
+    )
+    return days.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("date"))).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("sessions"),
+    )
+
+
+def market_beta(bars: DataFrame) -> DataFrame:
+    """Beta, alpha and correlation of each ticker's daily returns with the market's mean return.
+
+    All three are NULL for a single row or a constant market, and the
+    correlation also for a constant ticker.
+    """
+    returns = with_daily_return(bars).where("date is not null and daily_return is not null and not isnan(daily_return)")
+    returns = returns.select("date", "ticker", F.col("daily_return").alias("r"))
+    per_date = materialize_small(returns.groupBy("date").agg(F.avg("r").alias("m")), "market_mean_per_date")
+    sums = (
+        returns.where("ticker is not null")
+        .join(per_date, "date")
+        .groupBy("ticker")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_samp("r", "m").alias("cov"),
+            F.var_samp("m").alias("var"),
+            F.avg("r").alias("mean_r"),
+            F.avg("m").alias("mean_m"),
+            F.corr("r", "m").alias("corr"),
+            (F.min("m") < F.max("m")).alias("market_moves"),
+            (F.min("r") < F.max("r")).alias("ticker_moves"),
+        )
+    )
+    beta = F.when(F.col("market_moves"), F.col("cov") / F.col("var"))
+    return sums.withColumn("beta", beta).select(
+        "ticker",
+        "n",
+        "beta",
+        (F.col("mean_r") - F.col("beta") * F.col("mean_m")).alias("alpha"),
+        F.when(F.col("market_moves") & F.col("ticker_moves"), F.col("corr")).alias("correlation"),
+    )

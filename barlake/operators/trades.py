@@ -100,3 +100,34 @@ def daily_vwap(trades: DataFrame) -> DataFrame:
         )
         .select("date", "ticker", "vwap", "volume", "trades")
     )
+
+
+def off_hours_share(trades: DataFrame) -> DataFrame:
+    """Per (ticker, UTC date), the share of trades and volume outside 14:30 to 21:00 UTC.
+
+    Redelivered trades count once. A trade without a size counts as a trade
+    and adds nothing to the volumes.
+    """
+    seconds = F.pmod(F.unix_seconds("ts"), F.lit(86400))
+    off = (seconds < 14 * 3600 + 1800) | (seconds >= 21 * 3600)
+    once = trades.select("trade_id", "ticker", "ts", "size").distinct()
+    return (
+        once.withColumn("date", utc_date("ts", _session_tz(trades)))
+        .groupBy("ticker", "date")
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.count_if(off).alias("off_hours_trades"),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("volume"),
+            F.coalesce(F.sum(F.when(off, F.col("size"))), F.lit(0)).alias("off_hours_volume"),
+        )
+        .select(
+            "ticker",
+            "date",
+            "trades",
+            "off_hours_trades",
+            (F.col("off_hours_trades") / F.col("trades")).alias("off_hours_trade_share"),
+            "volume",
+            "off_hours_volume",
+            F.try_divide("off_hours_volume", "volume").alias("off_hours_volume_share"),
+        )
+    )

@@ -114,3 +114,22 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS date, ticker,
 FROM d WHERE price IS NOT NULL AND size IS NOT NULL
 GROUP BY ALL
 """
+
+
+def off_hours_trade_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of trades and volume printed outside regular hours, per ticker and UTC date."""
+    return trades.off_hours_share(Tables(spark, folder).trade_prints())
+
+
+OFF_HOURS_TRADE_SHARE_SQL = """
+WITH d AS (SELECT trade_id, any_value(ticker) AS ticker, any_value(ts) AS ts, max(size) AS size
+           FROM trade_prints GROUP BY trade_id),
+o AS (SELECT *, NOT (epoch(ts) % 86400 >= 52200 AND epoch(ts) % 86400 < 75600) AS off FROM d),
+s AS (SELECT ticker, CAST(ts AS DATE) AS date, count(*) AS trades, count(*) FILTER (off) AS off_trades,
+             CAST(coalesce(sum(size), 0) AS BIGINT) AS volume,
+             CAST(coalesce(sum(size) FILTER (off), 0) AS BIGINT) AS off_volume
+      FROM o GROUP BY ALL)
+SELECT ticker, date, trades, off_trades AS off_hours_trades, off_trades / trades AS off_hours_trade_share,
+       volume, off_volume AS off_hours_volume, off_volume / nullif(volume, 0) AS off_hours_volume_share
+FROM s
+"""

@@ -14,6 +14,7 @@ from barlake.operators import market, series
 from barlake.plans.catalog import Tables
 from barlake.plans.series_jobs import CURRENT_SMA_SQL
 from barlake.plans.sql_text import duck_return, duck_round, typed_bars_sql
+from barlake.sources import tables
 
 _BARS = typed_bars_sql()
 
@@ -169,3 +170,51 @@ WITH p AS (
 SELECT p.*, c.current_sma FROM p LEFT JOIN ({CURRENT_SMA_SQL}) c ON p.ticker = c.ticker
 """
 
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each ticker's returns move with the market's."""
+    return market.market_beta(Tables(spark, folder).bars())
+
+
+MARKET_BETA_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT date, ticker, {duck_return()} AS r FROM {_BARS} b)
+           WHERE date IS NOT NULL AND r IS NOT NULL AND NOT isnan(r)),
+m AS (SELECT date, avg(r) AS m FROM r GROUP BY date),
+s AS (SELECT ticker, count(*) AS n, covar_samp(r, m) / nullif(var_samp(m), 0) AS b, avg(r) AS ar, avg(m) AS am,
+             min(m) < max(m) AS moves, min(r) < max(r) AS own, corr(r, m) AS c
+      FROM r JOIN m USING (date) WHERE ticker IS NOT NULL GROUP BY ticker)
+SELECT ticker, n, CASE WHEN moves THEN b END AS beta, CASE WHEN moves THEN ar - b * am END AS alpha,
+       CASE WHEN moves AND own THEN c END AS correlation
+FROM s
+"""
+
+
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bars rolled up into one bar per ticker and calendar month."""
+    return market.monthly_bars(Tables(spark, folder).bars())
+
+
+RETURNS_VIEW_STATEMENT = """
+SELECT r.date, r.ticker, r.daily_return, m.avg_daily_return
+FROM {view} r JOIN (SELECT date, avg(daily_return) AS avg_daily_return FROM {view} GROUP BY date) m ON r.date = m.date
+ORDER BY r.date
+"""
+
+
+def query_view(
+    spark: SparkSession, folder: str, view: str = "bars_with_returns", statement: str | None = None
+) -> DataFrame:
+    """Rows of a user's SQL over the bars with their daily returns, named as a view.
+
+    The default statement puts the date's mean return beside each bar's own.
+    """
+    bars = market.with_daily_return(Tables(spark, folder).bars())
+    return tables.query_view(bars, view, statement or RETURNS_VIEW_STATEMENT.format(view=view))
+
+
+QUERY_VIEW_SQL = f"""
+WITH r AS (SELECT date, ticker, {duck_return()} AS r FROM {_BARS} b)
+SELECT r.date, r.ticker, r.r AS daily_return, m.m AS avg_daily_return
+FROM r JOIN (SELECT date, avg(r) AS m FROM r GROUP BY date) m ON r.date = m.date
+"""

@@ -100,3 +100,18 @@ def test_plan_has_no_python_udf(spark, sf_small):
     plan = market_jobs.returns_with_market_avg(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_monthly_bars_pass_over_missing_values(spark):
+    nan = float("nan")
+    rows = [
+        ("2020-01-02", "T", None, 5.0, 1.0, 2.0, 10), ("2020-01-02", "T", None, 5.0, 1.0, 2.0, 10),
+        ("2020-01-03", "T", 3.0, nan, 0.5, 4.0, None), ("2020-01-06", "T", 9.0, 4.0, 2.0, nan, 5),
+        ("2020-02-03", "T", None, None, None, None, None), ("bad", "T", 1.0, 1.0, 1.0, 1.0, 1),
+    ]
+    from barlake.operators.bars import typed_bars
+    from barlake.operators.market import monthly_bars
+
+    ddl = "date string, ticker string, open double, high double, low double, close double, volume bigint"
+    found = monthly_bars(typed_bars(spark.createDataFrame(rows, ddl))).orderBy("month").collect()
+    assert [tuple(r)[2:] for r in found] == [(3.0, 5.0, 0.5, 4.0, 15, 3), (None, None, None, None, None, 1)]
