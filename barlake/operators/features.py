@@ -116,3 +116,24 @@ def index_to_label(indexed: DataFrame, index: DataFrame, index_col: str, label_c
 def with_split(df: DataFrame, seed: int, train_fraction: float, keys=("ticker", "date")) -> DataFrame:
     """Add ``split`` ('train' / 'test') from a hash of the seed and the row key."""
     return df.withColumn("split", split_label(seed, keys, train_fraction))
+
+
+def sparse_formula_features(sma: DataFrame) -> DataFrame:
+    """``close ~ sma + ticker`` with each row's features as positions and values.
+
+    Position 0 holds the moving average and position 1 + i the ticker with
+    index i; the last ticker has no position. So a row's size does not depend
+    on the number of tickers.
+    """
+    index = materialize_small(frequency_index(sma, "ticker", "ticker_index").select("ticker", F.col("ticker_index").cast("int")), "ticker_index")
+    size = F.lit(index.count())
+    last = F.col("ticker_index") == size - 1
+    zero, one = F.lit(0), F.lit(1.0)
+    return sma.join(index, "ticker").select(
+        "date",
+        "ticker",
+        F.col("close").alias("label"),
+        size.cast("int").alias("size"),
+        F.when(last, F.array(zero)).otherwise(F.array(zero, F.col("ticker_index") + 1)).alias("indices"),
+        F.when(last, F.array("sma")).otherwise(F.array(F.col("sma"), one)).alias("values"),
+    )

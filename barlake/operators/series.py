@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.labels import price_direction
 from barlake.functions.returns import RETURN_SCALE, round_half_away
-from barlake.operators.bars import BAR_COLUMNS, keyed_bars
+from barlake.operators.bars import BAR_COLUMNS, PRICE_COLUMNS, keyed_bars
 
 # Row order inside a ticker: the date, then the bar's own values as tie-breaks.
 ORDER_COLUMNS = ("date", "close", "open", "high", "low", "volume")
@@ -256,3 +256,18 @@ def close_to_close_return(bars: DataFrame, bucket: str | None = "year") -> DataF
     return with_prev.select(
         "ticker", "date", "close", "prev_close", round_half_away(raw, RETURN_SCALE).alias("close_return")
     )
+
+
+def next_session_labels(bars: DataFrame) -> DataFrame:
+    """Bars with all four prices, the ticker's next date, and where its close goes from here.
+
+    ``next_date`` and ``direction`` are NULL on a ticker's last date. The next
+    date's highest close is compared if it has several.
+    """
+    priced = keyed_bars(bars).select("ticker", "date", *PRICE_COLUMNS)
+    for price in PRICE_COLUMNS:
+        priced = priced.where(F.col(price).isNotNull() & ~F.isnan(price))
+    following = Window.partitionBy("ticker").orderBy("date")  # one row per date
+    sessions = priced.groupBy("ticker", "date").agg(F.max("close").alias("_close"))
+    ahead = sessions.select("ticker", "date", F.lead("date").over(following).alias("next_date"), F.lead("_close").over(following).alias("_next"))
+    return priced.join(ahead, ["ticker", "date"]).withColumn("direction", price_direction("_next", "close")).drop("_next")

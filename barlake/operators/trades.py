@@ -131,3 +131,30 @@ def off_hours_share(trades: DataFrame) -> DataFrame:
             F.try_divide("off_hours_volume", "volume").alias("off_hours_volume_share"),
         )
     )
+
+
+def distinct_prices(trades: DataFrame) -> DataFrame:
+    """Priced trades, redeliveries once: trade_id, ticker, ts, price and the UTC date."""
+    usable = trades.where(F.col("price").isNotNull() & ~F.isnan("price"))
+    return usable.select("trade_id", "ticker", "ts", "price").distinct().withColumn("date", utc_date("ts", _session_tz(trades)))
+
+
+def reference_prices(trades: DataFrame) -> DataFrame:
+    """The exact median trade price per (ticker, UTC date).
+
+    Tasks combine equal prices before the shuffle, so a median needs memory
+    for a day's different prices of one ticker, not for its trades.
+    """
+    return distinct_prices(trades).groupBy("ticker", "date").agg(F.median("price").alias("reference_price"))
+
+
+def with_bad_ticks(trades: DataFrame, references: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Distinct trades with their reference price and ``bad_tick``.
+
+    A tick is bad if its price is above ``factor`` times the reference price or
+    below the reference price divided by it. A trade without a price is not.
+    """
+    once = trades.dropDuplicates(["trade_id"]).withColumn("date", utc_date("ts", _session_tz(trades)))
+    price, reference = F.col("price"), F.col("reference_price")
+    far = ~F.isnan(price) & ((price > factor * reference) | (price < reference / factor))
+    return once.join(references, ["ticker", "date"], "left").drop("date").withColumn("bad_tick", F.coalesce(far, F.lit(False)))

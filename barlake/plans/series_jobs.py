@@ -190,6 +190,20 @@ FROM ({SMA_ROWS_SQL}) s JOIN {_ENCODED_TICKERS} e ON s.ticker = e.ticker
 """
 
 
+def sparse_formula_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The close model's training rows with features as positions and values."""
+    return features.sparse_formula_features(cut_lineage(series.sma_rows(Tables(spark, folder).bars())))
+
+
+SPARSE_FORMULA_FEATURES_SQL = f"""
+SELECT s.date, s.ticker, s.close AS label, CAST(t.k AS INTEGER) AS size,
+       CASE WHEN t.i = t.k - 1 THEN [0] ELSE [0, t.i + 1] END AS indices,
+       CASE WHEN t.i = t.k - 1 THEN [s.sma] ELSE [s.sma, 1.0] END AS values
+FROM ({SMA_ROWS_SQL}) s
+JOIN (SELECT ticker, CAST(ticker_index AS INTEGER) AS i, count(*) OVER () AS k FROM ({TICKER_INDEX_SQL}) x) t ON t.ticker = s.ticker
+"""
+
+
 def direction_features(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's input: four prices and the direction label."""
     return features.direction_features(series.labelled_bars(Tables(spark, folder).bars()))
