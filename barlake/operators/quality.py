@@ -218,12 +218,17 @@ def duplicate_key_stats(bars: DataFrame) -> DataFrame:
     )
 
 
+def with_key_counts(bars: DataFrame) -> DataFrame:
+    """Bars with ``copies`` and ``distinct_versions`` of their key, NULL unless it is repeated,
+    and ``quarantined``, whether it is."""
+    marked = bars.join(duplicate_key_stats(bars), ["ticker", "date"], "left")
+    return marked.select(*bars.columns, "copies", "distinct_versions", F.col("copies").isNotNull().alias("quarantined"))
+
+
 def split_duplicate_keys(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): rows of repeated keys go apart with their key counts."""
-    stats = duplicate_key_stats(bars)
-    quarantined = bars.join(stats, ["ticker", "date"], "inner").select(*bars.columns, "copies", "distinct_versions")
-    clean = bars.join(stats.select("ticker", "date"), ["ticker", "date"], "left_anti").select(*bars.columns)
-    return clean, quarantined
+    marked = with_key_counts(bars)
+    return marked.where(~F.col("quarantined")).select(*bars.columns), marked.where("quarantined").drop("quarantined")
 
 
 def split_unknown_tickers(bars: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:

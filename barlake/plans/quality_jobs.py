@@ -9,6 +9,7 @@ from barlake.plans.catalog import Tables
 from barlake.plans.series_jobs import SMA_ROWS_SQL
 from barlake.plans.sql_text import duck_date, typed_bars_sql
 from barlake.session import work_root
+from barlake.sources.sinks import write_apart
 from barlake.sources.tables import load_table
 
 _BARS = typed_bars_sql()
@@ -180,11 +181,12 @@ def _write_apart(spark: SparkSession, clean: DataFrame, quarantined: DataFrame,
 def duplicate_bar_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every bar of a repeated (ticker, date) key, with copy and version counts.
 
-    The quarantined rows and the clean bars are written apart, under
-    ``output`` or a fresh folder under the checkpoint root.
+    All bars are written in one pass under ``output`` or a fresh folder under
+    the checkpoint root, the repeated keys apart from the others
+    (``quarantined=true`` and ``quarantined=false``).
     """
-    clean, quarantined = quality.split_duplicate_keys(Tables(spark, folder).bars())
-    return _write_apart(spark, clean, quarantined, output or work_root(spark, "duplicate_bar_keys"))
+    marked = quality.with_key_counts(Tables(spark, folder).bars())
+    return write_apart(marked, "quarantined", output or work_root(spark, "duplicate_bar_keys"))
 
 
 DUPLICATE_BAR_KEYS_SQL = f"""
