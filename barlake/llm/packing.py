@@ -58,7 +58,8 @@ def harmonic_sequences(documents: Iterator[tuple[int | None, np.ndarray]], size:
         for length in cut_lengths(len(ids), size):
             per_sequence = size // length
             group = waiting[per_sequence]
-            group.append((doc_id, start, ids[start : start + length], len(ids)))
+            piece = ids[start : start + length].copy()  # a view would keep the whole document in memory
+            group.append((doc_id, start, piece, len(ids)))
             start += length
             if len(group) == per_sequence:
                 yield waiting.pop(per_sequence)
