@@ -9,6 +9,8 @@ holding all its trades.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,27 @@ def dedupe_trades(trades: DataFrame) -> DataFrame:
     ).select(*TRADE_COLUMNS, "copies")
 
 
+def _usable_trades(trades: DataFrame) -> DataFrame:
+    """Trades with a price and a size, redeliveries once, and their UTC date.
+
+    Copies are identical rows, so dropping unusable prints first (which
+    shrinks the shuffle) removes every copy of them too.
+    """
+    usable = trades.where(F.col("price").isNotNull() & F.col("size").isNotNull())
+    once = usable.select("trade_id", "ticker", "ts", "price", "size").distinct()
+    return once.withColumn("date", utc_date("ts", _session_tz(trades)))
+
+
+def _execution_order() -> Column:
+    """One number that orders trades by (ts, trade_id), NULLs first.
+
+    Unlike a struct, a decimal can be updated in place, so Spark aggregates by
+    hash instead of sorting the trades.
+    """
+    micros = F.coalesce(F.unix_micros("ts"), F.lit(0)).cast("decimal(18,0)")  # a NULL ts shares its group with no other
+    return micros * F.lit(Decimal(2 * 10**19)) + F.coalesce("trade_id", F.lit(-(2**63))).cast("decimal(19,0)")
+
+
 def daily_bars_from_trades(trades: DataFrame) -> DataFrame:
     """OHLCV bars per (ticker, UTC date) from distinct trades with price and size.
 
@@ -42,12 +65,9 @@ def daily_bars_from_trades(trades: DataFrame) -> DataFrame:
     low the extreme prices; volume sums sizes; trades counts them. Size-0
     trades, outlier prices and off-hours trades all count.
     """
-    # Copies are identical rows, so dropping unusable prints first (which
-    # shrinks the shuffle) removes every copy of them too.
-    usable = trades.where(F.col("price").isNotNull() & F.col("size").isNotNull()).dropDuplicates(["trade_id"])
-    order = F.struct("ts", "trade_id")
+    order = _execution_order()
     return (
-        usable.withColumn("date", utc_date("ts", _session_tz(trades)))
+        _usable_trades(trades)
         .groupBy("ticker", "date")
         .agg(
             F.min_by("price", order).alias("open"),
@@ -89,9 +109,8 @@ def daily_vwap(trades: DataFrame) -> DataFrame:
     NULL when the day's sizes sum to zero. Also the day's volume and trade
     count, as in the daily bars built from the same prints.
     """
-    usable = trades.where(F.col("price").isNotNull() & F.col("size").isNotNull()).dropDuplicates(["trade_id"])
     return (
-        usable.withColumn("date", utc_date("ts", _session_tz(trades)))
+        _usable_trades(trades)
         .groupBy("ticker", "date")
         .agg(
             F.try_divide(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"),
