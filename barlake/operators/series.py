@@ -99,6 +99,18 @@ def _window_lags(
     return out.where(~F.col("_context")).drop("_bucket", "_context")
 
 
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Every keyed bar of ``rows`` as often as ``times`` says, in chunks spread over tasks."""
+    chunks = (
+        rows.withColumn("_times", times.cast("long"))
+        .where(F.col("_times") > 0)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_times") - 1) / F.lit(COPY_CHUNK)).cast("long"))))
+        .repartition("ticker", "date", "_chunk")
+    )
+    in_chunk = F.least(F.lit(COPY_CHUNK).cast("long"), F.col("_times") - F.col("_chunk") * COPY_CHUNK)
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk))).select(*rows.columns)
+
+
 def _collapsed_lags(
     bars: DataFrame, value: str, n: int, prefix: str, bucket: str | None, marker: str | None
 ) -> DataFrame:
@@ -115,14 +127,7 @@ def _collapsed_lags(
     first = distinct.select(*cols, F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(n)).cast("int")))).select(*cols)
     lagged = _window_lags(first, value, n, prefix, bucket, marker)
 
-    extra = F.col("_copies") - F.lit(n)
-    chunks = (
-        distinct.where(F.col("_copies") > n)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((extra - 1) / F.lit(COPY_CHUNK)).cast("long"))))
-        .repartition("ticker", "date", "_chunk")
-    )
-    in_chunk = F.least(F.lit(COPY_CHUNK).cast("long"), extra - F.col("_chunk") * COPY_CHUNK)
-    further = chunks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk))).select(
+    further = repeat_rows(distinct, F.col("_copies") - n).select(
         *cols,
         *[F.col(value).alias(f"{prefix}{k}") for k in range(1, n + 1)],
         *([F.lit(True).alias(marker)] if marker else []),
@@ -173,11 +178,14 @@ def require_prev_close(with_prev: DataFrame) -> DataFrame:
     return with_prev.where(F.col("prev_close").isNotNull() & (F.col("prev_close") != 0))
 
 
+def label_directions(with_prev: DataFrame) -> DataFrame:
+    """Rows with a usable previous close and their UP / DOWN / UNCHANGED label."""
+    return require_prev_close(with_prev).withColumn("direction", price_direction("close", "prev_close"))
+
+
 def labelled_bars(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
-    """Bars with a usable previous close and their UP / DOWN / UNCHANGED label."""
-    return require_prev_close(prev_close(bars, bucket)).withColumn(
-        "direction", price_direction("close", "prev_close")
-    )
+    """Bars with a usable previous close and their label."""
+    return label_directions(prev_close(bars, bucket))
 
 
 def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year") -> DataFrame:

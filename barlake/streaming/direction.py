@@ -1,173 +1,113 @@
 """UP / DOWN / UNCHANGED labels kept correct while bars stream in, possibly
 out of date order.
 
-A bar's label depends on the previous bar of its ticker, so a late bar
-changes the label of its successor. The per-ticker state
-(``applyInPandasWithState`` keyed by ticker) is the ticker's series of
-distinct bars so far, each with its number of copies and the identity of its
-first copy, kept sorted in the same order as the batch job (date, then close,
-open, high, low and volume with NULLs first and NaN last). Each micro-batch
-inserts its new bars and relabels only the first copies of the new bars and
-of their successors; a further copy of a known bar follows an identical copy,
-so its label is fixed on arrival. Labels go, keyed by a stable row identity,
-into a label table (``UpsertLog``); a row that loses its usable previous
-close is emitted with ``keep = false``. After the whole stream the table
-equals the batch result.
-
-The state grows with distinct bars (one per session and version), not with
-copies, and different tickers are spread over tasks by Spark's state
-partitioning. Replays after a failure restart from the state version of the
-last committed batch, so nothing is inserted twice.
+A bar's label depends on the previous bar of its ticker, so a late bar also
+changes the label of its successor. Three tables under one folder are the
+state, and every micro-batch updates them with ordinary joins and windows:
+
+* ``bars``: the distinct bars of each batch with their number of copies,
+  partitioned by month;
+* ``month_ends``: the last bar of every ticker and month (``UpsertLog``);
+* ``labels``: the previous close of every distinct bar (``UpsertLog``).
+
+A batch reads back only the months it touched and, for each of its tickers,
+the next month with bars. Within a ticker and month a window finds the
+previous bar; the first bar of a month takes it from ``month_ends``. So a
+ticker's history is never in one task. Writing a batch replaces what an
+earlier attempt of it wrote, so a replay after a failure counts nothing twice.
+
+Identical bars are adjacent in series order: all but the first follow a copy
+of themselves. They are counted here and only written out on reading.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barlake.functions.dates import parse_bar_date
+from barlake.operators.bars import BAR_COLUMNS, BAR_SCHEMA_DDL, keyed_bars, typed_bars
+from barlake.operators.series import ORDER_COLUMNS, label_directions, repeat_rows
+from barlake.session import materialize_small
 from barlake.streaming.upsert_log import COMPACT_EVERY, UpsertLog
 
-_SORT_VALUES = ("close", "open", "high", "low", "volume")
-
-STATE_SCHEMA = (
-    "first_id array<string>, copies array<bigint>, day array<int>, "
-    + ", ".join(f"{c} array<double>, {c}_null array<boolean>" for c in _SORT_VALUES)
-)
-# NaN does not survive the trip from pandas (it arrives as NULL), so NULL and
-# NaN travel as flags beside each value.
-LABEL_SCHEMA = (
-    "row_id string, ticker string, day int, close double, close_null boolean, close_nan boolean, "
-    "prev_close double, prev_null boolean, prev_nan boolean, direction string, keep boolean"
-)
-
-
-def _relabeller():
-    """The per-ticker state function.
-
-    Built as a closure over only numpy and pandas, so Spark ships it to the
-    Python workers by value and they need nothing but those libraries.
-    """
-    sort_values = _SORT_VALUES
-
-    def label(close, close_null, prev, prev_null):
-        if close_null or prev_null:
-            return None
-        diff = close - prev
-        if np.isnan(diff):
-            return "UNCHANGED"
-        if diff < 0:
-            return "DOWN"
-        if diff > 0:
-            return "UP"
-        return "UNCHANGED"
-
-    def relabel(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ticker,) = key
-        value_cols = ["day"] + [x for c in sort_values for x in (c, f"{c}_null")]
-        cols = ["first_id", "copies"] + value_cols
-
-        def identity(frame: pd.DataFrame) -> pd.Series:
-            # Identical bars share this text; NULL and NaN stay apart through the flags.
-            return frame[value_cols].astype(str).agg("|".join, axis=1)
-
-        if state.exists:
-            dist = pd.DataFrame({name: list(values) for name, values in zip(cols, state.get)})
-        else:
-            dist = pd.DataFrame({name: [] for name in cols})
-        dist["_key"] = identity(dist) if len(dist) else pd.Series(dtype=str)
-        dist["_new"] = False
-        known = dict(zip(dist["_key"], dist.index))
-
-        names = (
-            "row_id", "ticker", "day", "close", "close_null", "close_nan",
-            "prev_close", "prev_null", "prev_nan", "direction", "keep",
+STORED_BARS_DDL = f"{BAR_SCHEMA_DDL}, copies bigint, month int, batch_id bigint"
+
+
+class DirectionLabels:
+    """The tables behind the labels, in a folder of their own."""
+
+    def __init__(self, path: str, compact_every: int | None = None):
+        root = path.rstrip("/")
+        self.bars = f"{root}/bars"
+        self.month_ends = UpsertLog(f"{root}/month_ends", ["ticker", "month"], compact_every)
+        self.labels = UpsertLog(f"{root}/labels", BAR_COLUMNS, compact_every)
+
+    def _stored_bars(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(STORED_BARS_DDL).parquet(self.bars)
+
+    def _months_to_label(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Per ticker and month with bars to label: its last bar and the last close before it.
+
+        ``touched`` tells the months the batch has bars in from those that follow one.
+        """
+        last = F.max(F.struct(*ORDER_COLUMNS)).alias("last")
+        fresh = self._stored_bars(spark).where(F.col("batch_id") == batch_id).groupBy("ticker", "month").agg(last)
+        ends = fresh.withColumn("touched", F.lit(True))
+        if batch_id > 0:
+            known = self.month_ends.current(spark, before=batch_id).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
+            ends = ends.unionByName(known.withColumn("touched", F.lit(False)))
+        ends = ends.groupBy("ticker", "month").agg(F.max("last").alias("last"), F.max("touched").alias("touched"))
+        in_order = Window.partitionBy("ticker").orderBy("month")  # one row per month
+        return ends.select(
+            "*", F.lag("last").over(in_order).alias("before"), F.lag("touched", 1, False).over(in_order).alias("follows")
+        ).where("touched or follows")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch sink: store the batch's bars and label them and their successors."""
+        spark = batch.sparkSession
+        counted = keyed_bars(typed_bars(batch)).groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        (
+            counted.withColumn("month", F.year("date") * 100 + F.month("date"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch_id")
+            .parquet(self.bars)
+        )
+        months = materialize_small(self._months_to_label(spark, batch_id), "months-to-label")
+        self.month_ends.write_batch(months.where("touched").select("ticker", "month", "last"), batch_id)
+
+        read = [row["month"] for row in months.select("month").distinct().collect()]  # calendar months
+        bars = (
+            self._stored_bars(spark)
+            .where(F.col("month").isin(read))
+            .join(months.select("ticker", "month", "before"), ["ticker", "month"])
+            .groupBy(*BAR_COLUMNS, "month", "before")
+            .agg(F.sum("copies").alias("copies"), F.max(F.col("batch_id") == batch_id).alias("new"))
+        )
+        in_order = Window.partitionBy("ticker", "month").orderBy(*[F.asc_nulls_first(c) for c in ORDER_COLUMNS])
+        previous = F.lag(F.struct("close", "new")).over(in_order)
+        labelled = bars.withColumn("previous", previous).where("new or previous is null or previous.new")
+        first = F.col("previous").isNull()
+        self.labels.write_batch(
+            labelled.select(
+                *BAR_COLUMNS,
+                F.when(first & F.col("before").isNull(), 0.0)
+                .when(first, F.col("before.close"))
+                .otherwise(F.col("previous.close"))
+                .alias("prev_close"),
+                "copies",
+            ),
+            batch_id,
         )
-        out = {k: [] for k in names}
-
-        def emit(row_id, day, close, close_null, prev, prev_null):
-            out["row_id"].append(row_id)
-            out["ticker"].append(ticker)
-            out["day"].append(int(day))
-            out["close"].append(float(close))
-            out["close_null"].append(bool(close_null))
-            out["close_nan"].append(bool(np.isnan(close) and not close_null))
-            out["prev_close"].append(float(prev))
-            out["prev_null"].append(bool(prev_null))
-            out["prev_nan"].append(bool(np.isnan(prev) and not prev_null))
-            out["direction"].append(label(close, close_null, prev, prev_null))
-            out["keep"].append(bool((not prev_null) and prev != 0))
-
-        added = []
-        for batch in batches:
-            batch = batch.assign(ident=identity(batch))
-            for rec in batch.itertuples(index=False):
-                pos = known.get(rec.ident)
-                if pos is None:
-                    row = {c: getattr(rec, c) for c in value_cols}
-                    row.update(first_id=rec.row_id, copies=1, _key=rec.ident, _new=True)
-                    added.append(row)
-                    known[rec.ident] = ("new", len(added) - 1)
-                    continue
-                # A further copy of a known bar: its previous row is an identical
-                # copy, so its label is final as soon as it arrives.
-                if isinstance(pos, tuple):
-                    added[pos[1]]["copies"] += 1
-                else:
-                    dist.at[pos, "copies"] = int(dist.at[pos, "copies"]) + 1
-                emit(rec.row_id, rec.day, float(rec.close), bool(rec.close_null), float(rec.close), bool(rec.close_null))
-
-        if added:
-            dist = pd.concat([dist, pd.DataFrame(added)], ignore_index=True)
-        order = ["day"]
-        for c in sort_values:
-            dist[f"_{c}_set"] = ~dist[f"{c}_null"].astype(bool)
-            order += [f"_{c}_set", c]
-        dist = dist.sort_values(order, na_position="last", kind="mergesort").reset_index(drop=True)
-
-        # The first copy of each new bar and of the bar after it get new labels.
-        new_pos = np.flatnonzero(dist["_new"].to_numpy(dtype=bool))
-        touched = np.unique(np.concatenate([new_pos, new_pos + 1]))
-        touched = touched[touched < len(dist)]
-        close = dist["close"].to_numpy(dtype="float64")
-        close_null = dist["close_null"].to_numpy(dtype=bool)
-        for i in touched:
-            prev, prev_null = (0.0, False) if i == 0 else (float(close[i - 1]), bool(close_null[i - 1]))
-            emit(dist.at[i, "first_id"], dist.at[i, "day"], close[i], close_null[i], prev, prev_null)
-
-        # State arrays must hold plain Python values (numpy scalars are not converted).
-        kinds = {"first_id": str, "copies": "int64", "day": "int64"}
-        for c in sort_values:
-            kinds[c], kinds[f"{c}_null"] = "float64", bool
-        state.update(tuple(dist[c].astype(kinds[c]).tolist() for c in cols))
-        yield pd.DataFrame(out, columns=list(names))
-
-    return relabel
-
-
-def direction_updates(raw_bars: DataFrame) -> DataFrame:
-    """Stateful relabelling of a raw bar stream that carries a ``row_id``."""
-    bars = raw_bars.withColumn("date", parse_bar_date("date"))
-    keyed = bars.where(F.col("date").isNotNull() & F.col("ticker").isNotNull())
-    prepared = keyed.select(
-        "row_id",
-        "ticker",
-        F.unix_date("date").alias("day"),
-        *[
-            x
-            for c in _SORT_VALUES
-            for x in (F.col(c).cast("double").alias(c), F.col(c).isNull().alias(f"{c}_null"))
-        ],
-    )
-    return prepared.groupBy("ticker").applyInPandasWithState(
-        _relabeller(), LABEL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """ticker, date, close, prev_close and direction of every bar with a usable previous close."""
+        bars = self.labels.current(spark)
+        further = repeat_rows(bars, F.col("copies") - 1).withColumn("prev_close", F.col("close"))
+        columns = ("ticker", "date", "close", "prev_close")
+        return label_directions(bars.select(*columns).unionByName(further.select(*columns)))
 
 
 def start_direction_labels(
@@ -177,32 +117,13 @@ def start_direction_labels(
     available_now: bool = True,
     compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
-    log = UpsertLog(table_path, ["row_id"], compact_every)
-    writer = (
-        direction_updates(raw_bars)
-        .writeStream.outputMode("update")
-        .foreachBatch(log.write_batch)
-        .option("checkpointLocation", checkpoint)
+    writer = raw_bars.writeStream.foreachBatch(DirectionLabels(table_path, compact_every).write_batch).option(
+        "checkpointLocation", checkpoint
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _restore(value: str, null_flag: str, nan_flag: str):
-    return (
-        F.when(F.col(null_flag), F.lit(None).cast("double"))
-        .when(F.col(nan_flag), F.lit(float("nan")))
-        .otherwise(F.col(value))
-    )
-
-
-def current_direction_labels(spark, table_path: str) -> DataFrame:
-    labels = UpsertLog(table_path, ["row_id"]).current(spark).where(F.col("keep"))
-    return labels.select(
-        "ticker",
-        F.date_from_unix_date("day").alias("date"),
-        _restore("close", "close_null", "close_nan").alias("close"),
-        _restore("prev_close", "prev_null", "prev_nan").alias("prev_close"),
-        "direction",
-    )
+def current_direction_labels(spark: SparkSession, table_path: str) -> DataFrame:
+    return DirectionLabels(table_path).current(spark)

@@ -3,15 +3,12 @@
 Streams read a landing folder with a fixed schema (no inference).
 ``maxFilesPerTrigger`` bounds each micro-batch; files are taken in
 modification-time order, so a feed that lands files in arrival order is
-replayed in that order. Every row gets a stable identity from its file and
-its position in the file (``_metadata``), which stays the same when a
-stopped stream is restarted from its checkpoint.
+replayed in that order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -22,11 +19,3 @@ def parquet_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-def with_row_id(stream: DataFrame, column: str = "row_id") -> DataFrame:
-    """Add a stable per-row identity: source file path and row index."""
-    return stream.withColumn(
-        column,
-        F.concat(F.col("_metadata.file_path"), F.lit("#"), F.col("_metadata.row_index").cast("string")),
-    )

@@ -57,8 +57,10 @@ class UpsertLog:
         rows = snapshots.where(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
         return rows.withColumn(BATCH_COLUMN, F.lit(int(upto))), int(upto)
 
-    def _versions(self, spark: SparkSession) -> DataFrame:
+    def _versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         log = spark.read.parquet(self.path)
+        if before is not None:
+            log = log.where(F.col(BATCH_COLUMN) < before)
         snap = self._snapshot(spark)
         if snap is None:
             return log
@@ -66,9 +68,12 @@ class UpsertLog:
         newer = log.where(F.col(BATCH_COLUMN) > upto)
         return rows.unionByName(newer.select(*rows.columns))
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest row of every key."""
-        log = self._versions(spark)
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest row of every key, or the newest that batches ``before`` one wrote.
+
+        Only a snapshot may hold later rows: those of that batch's own earlier attempt.
+        """
+        log = self._versions(spark, before)
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")

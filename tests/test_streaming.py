@@ -13,7 +13,7 @@ from barlake.operators.corrections import merge_bar_corrections
 from barlake.operators.trades import daily_bars_from_trades
 from barlake.plans.catalog import Tables
 from barlake.streaming import corrections, direction, market_returns, trade_bars
-from barlake.streaming.sources import parquet_stream, with_row_id
+from barlake.streaming.sources import parquet_stream
 from compare import assert_same_rows, spark_rows
 
 
@@ -56,7 +56,7 @@ def test_direction_stream_handles_late_rows(spark, sf_tiny):
     ordered = raw.withColumn("_seq", -F.monotonically_increasing_id())
 
     def start(landing, work):
-        stream = with_row_id(parquet_stream(spark, landing, raw.schema, 1))
+        stream = parquet_stream(spark, landing, raw.schema, 1)
         return direction.start_direction_labels(stream, os.path.join(work, "t"), os.path.join(work, "c"))
 
     work = _land_in_waves(ordered, "_seq", start)
@@ -110,7 +110,7 @@ def test_direction_stream_with_copies(spark):
     raw = spark.createDataFrame(rows, ddl).withColumn("_seq", F.monotonically_increasing_id())
 
     def start(landing, work):
-        stream = with_row_id(parquet_stream(spark, landing, raw.drop("_seq").schema, 1))
+        stream = parquet_stream(spark, landing, raw.drop("_seq").schema, 1)
         return direction.start_direction_labels(stream, os.path.join(work, "t"), os.path.join(work, "c"))
 
     work = _land_in_waves(raw, "_seq", start, waves=3, chunks=3)
@@ -121,6 +121,26 @@ def test_direction_stream_with_copies(spark):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_direction_labels_survive_replays_and_empty_batches(spark):
+    # Made-up bars: months apart, delivered newest first, every batch written
+    # twice and compacted, with one batch that has no usable bar.
+    ddl = "date string, ticker string, open double, high double, low double, close double, volume bigint"
+    batches = [
+        [("no date", "T", 1.0, 1.0, 1.0, 1.0, 1), ("2020-05-04", None, 1.0, 1.0, 1.0, 1.0, 1)],
+        [("2020-05-04", "T", 1.0, 1.0, 1.0, 5.0, 1), ("2020-05-05", "T", 1.0, 1.0, 1.0, 4.0, 1), ("2020-05-05", "U", 1.0, 1.0, 1.0, 4.0, 1)],
+        [("2020-01-31", "T", 1.0, 1.0, 1.0, 6.0, 1)] * 3,
+        [("2020-03-02", "T", 1.0, 1.0, 1.0, None, 1), ("2020-01-31", "T", 1.0, 1.0, 1.0, 6.0, 1)],
+        [("2020-03-03", "T", 1.0, 1.0, 1.0, 5.0, 1)],
+    ]
+    labels = direction.DirectionLabels(tempfile.mkdtemp(prefix="run-", dir="/tmp"), compact_every=2)
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            labels.write_batch(spark.createDataFrame(rows, ddl), number)
+    bars = typed_bars(spark.createDataFrame([row for rows in batches for row in rows], ddl))
+    want = series.labelled_bars(bars).select("ticker", "date", "close", "prev_close", "direction")
+    assert_same_rows(spark_rows(labels.current(spark)), spark_rows(want))
+
+
 def test_upsert_log_replay_is_idempotent(spark):
     from barlake.streaming.upsert_log import UpsertLog
 
