@@ -25,7 +25,11 @@ ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?
 DAY_FIRST_DATE = r"(?<![\d./])(?:0[1-9]|[12]\d|3[01])(?<dot>[./])(?:0[1-9]|1[0-2])\k<dot>(?:19|20)\d\d(?![\d/])"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{1,7})(?!\d)"
+#: The last group of a spaced number must not be the start of an address, date or social security number.
+CARD = (
+    r"(?<!\d)(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>"
+    rf"(?!{ADDRESS}|{ISO_DATE}|{SOCIAL}|\d\d[./]\d\d[./]\d{{4}})\d{{1,7}})(?!\d)"
+)
 
 #: In this order, the first pattern that matches names the kind of value.
 PATTERNS = {
@@ -101,10 +105,9 @@ def _checksum_digit(body: Column) -> Column:
 
 
 def _card(digits: Column, key: str) -> Column:
-    """Permute a card number; it passes the Luhn check exactly if the original does."""
-    body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
-    off = (last - _checksum_digit(body) + 10) % 10
-    return let(permuted_symbols(body, key), lambda new: F.concat(new, ((_checksum_digit(new) + off) % 10).cast("string")))
+    """Permute a card number among those that pass the Luhn check; null if it fails the check itself."""
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+    return F.when(F.call_function("luhn_check", digits), let(permuted_symbols(body, key), lambda new: F.concat(new, _checksum_digit(new).cast("string"))))
 
 
 def _with_digits(value: Column, digits: Column) -> Column:
@@ -121,14 +124,14 @@ def _with_digits(value: Column, digits: Column) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Permute a date among all dates; impossible ones stay as they are."""
+    """Permute a date among all dates; null for impossible ones."""
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DATE).cast("date"))
     moved = F.date_add(F.lit(FIRST_DATE).cast("date"), permuted_number(day.cast("bigint"), DATE_RADIX, f"{key}|date").cast("int"))
-    return F.when(day.isNotNull(), F.date_format(moved, "yyyy-MM-dd")).otherwise(value)
+    return F.when(day.isNotNull(), F.date_format(moved, "yyyy-MM-dd"))
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The keyed pseudonym of one value that matches one of the patterns."""
+    """The keyed pseudonym of one value that matches one of the patterns; null if it isn't valid."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     octets = F.transform(F.split(value, r"\."), lambda octet: octet.cast("bigint"))
     number = F.aggregate(octets, F.lit(0).cast("bigint"), lambda total, octet: total * 256 + octet)
@@ -161,15 +164,21 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` by keyed pseudonyms and count them in ``n_replaced``.
 
     ``docs`` needs text; every other column is returned as it is, and one
-    named n_replaced is replaced. Null texts stay null with a count of 0. The
-    same key gives the same pseudonyms in every run.
+    named n_replaced is replaced. Null texts stay null with a count of 0.
+    Impossible dates and long numbers that fail the Luhn check stay as they
+    are and don't count. The same key gives the same pseudonyms in every run.
     """
     text = F.col("text").cast("string")
     found = F.when(text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
     def replaced(values: Column) -> Column:
-        pieces = F.zip_with(F.split(text, ANY, -1), F.transform(values, lambda v: pseudonym(v, key)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
-        return F.struct(F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(text).alias("text"), F.size(values).alias("n"))
+        new = F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+        return let(new, put_back)
+
+    def put_back(values: Column) -> Column:
+        pieces = F.zip_with(F.split(text, ANY, -1), values, lambda gap, value: F.concat(gap, F.coalesce(value["new"], value["old"], F.lit(""))))
+        n = F.size(F.filter(values, lambda value: value["new"].isNotNull()))
+        return F.struct(F.when(n > 0, F.array_join(pieces, "")).otherwise(text).alias("text"), n.alias("n"))
 
     marked = docs.withColumn("n_replaced", let(found, replaced))
     return marked.withColumn("text", F.when(text.isNotNull(), F.col("n_replaced.text"))).withColumn("n_replaced", F.coalesce(F.col("n_replaced.n"), F.lit(0)))

@@ -85,6 +85,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert found[3:] == [None, ""]
 
 
+def test_numbers_that_are_no_cards_stay(spark):
+    # made-up numbers: a time in milliseconds, an order number, an impossible date, and one valid card number
+    texts = ["at 1700000000000", "order 4111 1111 1111 1112", "on 2001-02-30", "1700000000000 paid by 4111111111111111", "1024 2048 4096 10.0.0.7"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = pseudonyms.pseudonymize(docs, "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in found] == [0, 0, 0, 1, 1]
+    assert [r.text for r in found[:3]] == texts[:3]
+    assert found[3].text.startswith("1700000000000 paid by ") and "4111111111111111" not in found[3].text
+    assert found[4].text.startswith("1024 2048 4096 ") and "10.0.0.7" not in found[4].text
+
+
 def test_permutations_are_one_to_one(spark):
     days = spark.range(270 * 271).select(pseudonyms.permuted_number(F.col("id"), pseudonyms.DATE_RADIX, "k").alias("v"))
     assert days.agg(F.count_distinct("v"), F.min("v"), F.max("v")).first()[:] == (73170, 0, 73169)
