@@ -101,6 +101,8 @@ def _fill_empty(registers: np.ndarray) -> None:
 
     Two sets still agree on a filled register with a chance equal to their
     Jaccard similarity, and short texts get as many registers as long ones.
+    Buckets that found no donor in the table take the filled bucket whose hash
+    with their own number is smallest, so no single one is copied to them all.
     """
     filled = registers != 0
     empty = np.flatnonzero(~filled)
@@ -111,7 +113,10 @@ def _fill_empty(registers: np.ndarray) -> None:
         usable = filled[donor]
         registers[empty[usable]] = registers[donor[usable]]
         empty = empty[~usable]
-    registers[empty] = registers[np.flatnonzero(filled)[0]]
+    if len(empty):
+        donors = np.flatnonzero(filled)
+        order = mix((empty[:, None] * REGISTERS + donors + len(_DONORS) * REGISTERS).astype(np.uint64))
+        registers[empty] = registers[donors[order.argmin(axis=1)]]
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:

@@ -62,6 +62,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, odd_rows):
     assert {5, 9, 7}.isdisjoint({r.doc_id for r in kept.collect()})
 
 
+@pytest.mark.parametrize(("n", "percent"), [(11, 85), (10, 80), (9, 80)])
+def test_short_texts_that_differ_by_a_word_at_the_edge_are_linked(n, percent):
+    for i in range(300):
+        words = [f"w{i}x{k}" for k in range(n)]
+        one, other = (shingles.shingle_set(" ".join(w)) for w in (words, words[:-1]))
+        assert len(near_duplicates.similar_pairs([one], [other], percent)) == 1
+        assert near_duplicates.estimated_similarity(shingles.sketch(one)[None], shingles.sketch(other)[None])[0, 0] > 0.6
+
+
 def test_word_hashes_do_not_depend_on_place():
     one = shingles.shingle_set("a b c d e f")
     assert set(one) < set(shingles.shingle_set("zz  A B\tc d e f"))
