@@ -71,6 +71,15 @@ def test_short_texts_that_differ_by_a_word_at_the_edge_are_linked(n, percent):
         assert near_duplicates.estimated_similarity(shingles.sketch(one)[None], shingles.sketch(other)[None])[0, 0] > 0.6
 
 
+def test_near_copies_are_dropped_by_row(spark, plain_text):
+    # made-up rows: near copies with and without ids, and unique texts that share a missing or repeated id
+    near = [plain_text.replace("word30", f"changed{i}") for i in range(3)]
+    rows = [(1, plain_text), (None, near[0]), (None, "a text of its own"), (7, near[1]), (7, "another text of its own"), (1, near[2])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(kept) == 3
+    assert {(None, "a text of its own"), (7, "another text of its own")} < {tuple(r) for r in kept}
+
+
 def test_word_hashes_do_not_depend_on_place():
     one = shingles.shingle_set("a b c d e f")
     assert set(one) < set(shingles.shingle_set("zz  A B\tc d e f"))
