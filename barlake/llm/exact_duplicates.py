@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.row_groups import keep_one_row, numbered_rows
 from barlake.session import materialize_small
 
 SALTS = 32
@@ -72,11 +73,11 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each text is kept once, with all their columns."""
-    digest = text_digest(normalized_text(F.col("text")))
-    rows = docs.select(F.col("doc_id").cast("bigint"), normalized_text(F.col("text")).alias("content")).withColumn("digest", text_digest(F.col("content")))
-    repeated = materialize_small(repeated_texts(rows), "repeated-texts").hint("merge")  # it grows with the corpus
-    judged = docs.select(F.struct("*").alias("document"), digest.alias("of")).join(repeated, F.col("of") == F.col("digest"), "left")
-    return judged.where(F.col("digest").isNull() | F.col("document.doc_id").eqNullSafe(F.col("keep_id"))).select("document.*")
+    rows = numbered_rows(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), normalized_text(F.col("document.text")).alias("content")).withColumn("digest", text_digest(F.col("content")))
+    repeated = materialize_small(repeated_texts(texts), "repeated-texts")
+    groups = texts.select(F.col("doc_id").alias("row"), "digest").join(repeated, "digest").select("row", F.col("keep_id").alias("group"))
+    return keep_one_row(rows, groups)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

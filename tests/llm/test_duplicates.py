@@ -101,6 +101,13 @@ def test_exact_groups_of_odd_rows(odd_docs, odd_rows):
     assert {r.doc_id for r in kept.collect()} == {w[0] for w in wanted if w[3]}
 
 
+def test_one_row_is_kept_for_each_text(spark):
+    # made-up rows: one delivered twice with its id, and equal texts without ids
+    rows = [(1, "one"), (1, "one"), (2, "one"), (None, "two"), (None, "two"), (None, "three"), (4, "four")]
+    kept = exact_duplicates.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, "one"), (None, "two"), (None, "three"), (4, "four")], key=str)
+
+
 def test_equal_digests_of_different_texts_fail(spark):
     rows = spark.createDataFrame([(1, "d", "one"), (2, "d", "other")], "doc_id bigint, digest string, content string")
     with pytest.raises(Exception, match="same digest"):
