@@ -9,12 +9,16 @@ modulo 2**64, the word at bytes ``s..e`` has the value
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WORDS_PER_SHINGLE = 5
 BUCKET_BITS = 8
 REGISTERS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
+#: Texts are hashed in parts of this size, so that a very long one needs little memory.
+CHUNK_BYTES = 1 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -44,7 +48,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class _PowerTables:
-    """Powers of the base and its inverse, grown to the longest text seen."""
+    """Powers of the base and its inverse, grown to the longest part of a text seen."""
 
     def __init__(self) -> None:
         self.up = self.down = _powers(_BASE, 1)
@@ -66,8 +70,25 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _chunks(data: np.ndarray) -> Iterator[np.ndarray]:
+    """A text in parts of about ``CHUNK_BYTES``, cut at white space."""
+    first = 0
+    while first < len(data):
+        end = first + CHUNK_BYTES
+        while end < len(data) and not (space := _IS_SPACE[data[end : end + CHUNK_BYTES]]).any():
+            end += CHUNK_BYTES
+        if end < len(data):
+            end += int(space.argmax())
+        yield data[first:end]
+        first = end
+
+
 def word_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash for every word of a text given as its bytes, in order."""
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *map(_chunk_hashes, _chunks(data))])
+
+
+def _chunk_hashes(data: np.ndarray) -> np.ndarray:
     starts, ends = word_bounds(data)
     up, down = _TABLES.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
