@@ -9,12 +9,17 @@ holding all its trades.
 
 from __future__ import annotations
 
+import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.sessions import last_closes_before, session_closes
+from barlake.session import materialize_small
+
 TRADE_COLUMNS = ("trade_id", "ticker", "ts", "received_at", "price", "size", "venue", "conditions")
+BURST_GAP = datetime.timedelta(minutes=5)
 
 
 def utc_date(ts: Column | str, session_tz: str) -> Column:
@@ -177,3 +182,59 @@ def with_bad_ticks(trades: DataFrame, references: DataFrame, factor: float = 5.0
     price, reference = F.col("price"), F.col("reference_price")
     far = ~F.isnan(price) & ((price > factor * reference) | (price < reference / factor))
     return once.join(references, ["ticker", "date"], "left").drop("date").withColumn("bad_tick", F.coalesce(far, F.lit(False)))
+
+
+def with_last_close(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Distinct trades with the last daily close known before their UTC date.
+
+    Adds last_date, last_close and change_pct, the move since that close in
+    percent. Only one row for each ticker and date of either side is put in
+    order; the trades themselves are joined to the result by ticker and date.
+    """
+    once = trades.select("trade_id", "ticker", "ts", "price").distinct().withColumn("date", utc_date("ts", _session_tz(trades)))
+    dates = trades.select("ticker", utc_date("ts", _session_tz(trades)).alias("date"))
+    known = materialize_small(last_closes_before(session_closes(bars), dates), "last-closes")
+    change = F.try_divide(F.col("price") - F.col("last_close"), F.col("last_close")) * 100.0
+    return once.join(known, ["ticker", "date"], "left").select("trade_id", "ticker", "ts", "price", "last_date", "last_close", change.alias("change_pct"))
+
+
+def trading_bursts(trades: DataFrame, gap: datetime.timedelta = BURST_GAP) -> DataFrame:
+    """Runs of a ticker's trades without a pause longer than ``gap``.
+
+    Returns ticker, started_at, ended_at, trades, volume, low and high.
+    Redelivered trades count once; a trade without a time is in no burst.
+
+    Time is cut into slots as long as the gap. Trades in one slot can't be
+    further apart than that, so each slot is one row after a plain
+    aggregation, and only those rows are put in order to find the pauses.
+    """
+    length = gap // datetime.timedelta(microseconds=1)
+    if length < 1:
+        raise ValueError("gap must be at least a microsecond")
+    once = trades.where(F.col("ts").isNotNull()).select("trade_id", "ticker", "ts", "price", "size").distinct()
+    price = F.when(~F.isnan("price"), F.col("price"))
+    micros = F.unix_micros("ts")
+    slots = once.groupBy("ticker", (micros - F.pmod(micros, F.lit(length))).alias("slot")).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count("*").alias("trades"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("volume"),
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
+    )
+    in_order = Window.partitionBy("ticker").orderBy("slot")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    return (
+        slots.withColumn("_after_pause", (pause > length).cast("int"))
+        .withColumn("_burst", F.sum(F.coalesce("_after_pause", F.lit(0))).over(in_order))
+        .groupBy("ticker", "_burst")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("trades").alias("trades"),
+            F.sum("volume").cast("bigint").alias("volume"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+        .drop("_burst")
+    )

@@ -3,6 +3,8 @@ master, and the approximate statistics."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import corrections, sketches, trades
@@ -133,3 +135,37 @@ SELECT ticker, date, trades, off_trades AS off_hours_trades, off_trades / trades
        volume, off_volume AS off_hours_volume, off_volume / nullif(volume, 0) AS off_hours_volume_share
 FROM s
 """
+
+
+def trades_with_last_bar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade with the last daily close known before its date, and the move since in percent."""
+    t = Tables(spark, folder)
+    return trades.with_last_close(t.trade_prints(), t.bars())
+
+
+TRADES_WITH_LAST_BAR_SQL = f"""
+WITH d AS (SELECT trade_id, any_value(ticker) AS ticker, any_value(ts) AS ts, any_value(price) AS price
+           FROM trade_prints GROUP BY trade_id),
+c AS (SELECT ticker, date, max(close) AS close FROM {_BARS} b
+      WHERE ticker IS NOT NULL AND date IS NOT NULL AND close IS NOT NULL AND NOT isnan(close) GROUP BY ALL)
+SELECT d.trade_id, d.ticker, d.ts, d.price, c.date AS last_date, c.close AS last_close,
+       CASE WHEN c.close <> 0 THEN (d.price - c.close) / c.close * 100 END AS change_pct
+FROM d ASOF LEFT JOIN c ON d.ticker = c.ticker AND CAST(timezone('UTC', d.ts) AS DATE) > c.date
+"""
+
+
+def trading_bursts(spark: SparkSession, folder: str, gap: datetime.timedelta = trades.BURST_GAP) -> DataFrame:
+    """Each ticker's bursts of trading, separated by pauses longer than ``gap``."""
+    return trades.trading_bursts(Tables(spark, folder).trade_prints(), gap)
+
+
+TRADING_BURSTS_SQL = """
+WITH d AS (SELECT trade_id, any_value(ticker) AS ticker, any_value(ts) AS ts,
+                  any_value(price) AS price, any_value(size) AS size
+           FROM trade_prints GROUP BY trade_id),
+p AS (SELECT *, ts - lag(ts) OVER (PARTITION BY ticker ORDER BY ts, trade_id) > INTERVAL 5 MINUTE AS paused FROM d),
+b AS (SELECT *, count(*) FILTER (paused) OVER (PARTITION BY ticker ORDER BY ts, trade_id) AS burst FROM p)
+SELECT ticker, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS trades, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume,
+       min(price) FILTER (NOT isnan(price)) AS low, max(price) FILTER (NOT isnan(price)) AS high
+FROM b GROUP BY ticker, burst
+"""

@@ -3,9 +3,11 @@ listing master, CSV drops and trade prints."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import history, trades
+from barlake.operators import bar_versions, history, trades
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import duck_return, typed_bars_sql
 from barlake.session import materialize_small, work_root
@@ -131,3 +133,34 @@ WITH t AS (SELECT *, median(price) OVER (PARTITION BY ticker, date) AS reference
 SELECT trade_id, ticker, ts, price, reference_price FROM t
 WHERE price > 5 * reference_price OR price < reference_price / 5
 """
+
+
+def bars_as_known_at(
+    spark: SparkSession, folder: str, at: datetime.datetime | None = None, output: str | None = None
+) -> DataFrame:
+    """Every version of every bar with the period it stood, so that a backtest can see what was known when.
+
+    The table is written to ``output`` (replacing earlier output), or to a new
+    work folder, and read back. With ``at``, the bars known at that moment are
+    returned instead of all versions.
+    """
+    t = Tables(spark, folder)
+    target = output or f"{work_root(spark, 'bars_as_known_at')}/bar_versions"
+    write_parquet(bar_versions.bar_versions(t.bars(), t.bar_corrections()), target)
+    versions = spark.read.parquet(target)
+    return versions if at is None else bar_versions.known_at(versions, at)
+
+
+BARS_AS_KNOWN_AT_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM bar_corrections),
+f AS (SELECT *, lead(published_at) OVER (PARTITION BY ticker, date ORDER BY published_at) AS known_to
+      FROM c WHERE NOT EXISTS (
+        SELECT 1 FROM c o WHERE o.ticker = c.ticker AND o.date = c.date AND o.published_at <= c.published_at
+          AND (o.revision, o.published_at, o.correction_id) > (c.revision, c.published_at, c.correction_id))),
+s AS (SELECT ticker, date, min(published_at) AS known_to FROM c GROUP BY ALL)
+SELECT b.ticker, b.date, open, high, low, close, volume, CAST(NULL AS BIGINT) AS correction_id,
+       CAST(NULL AS TIMESTAMPTZ) AS known_from, s.known_to
+FROM {_BARS} b LEFT JOIN s ON b.ticker = s.ticker AND b.date = s.date
+UNION ALL
+SELECT ticker, date, open, high, low, close, volume, correction_id, published_at, known_to FROM f WHERE action = 'upsert'
+"""

@@ -16,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from barlake.plans import feed_jobs, forecast_jobs, history_jobs, market_jobs, market_statistics, model_jobs, quality_jobs, series_jobs
+from barlake.plans import feed_jobs, forecast_jobs, history_jobs, market_jobs, market_statistics, model_jobs, quality_jobs, risk_jobs, series_jobs
 from barlake.session import build_session
 
-MODULES = (market_jobs, quality_jobs, series_jobs, model_jobs, feed_jobs, history_jobs, forecast_jobs, market_statistics)
+MODULES = (market_jobs, quality_jobs, series_jobs, model_jobs, feed_jobs, history_jobs, forecast_jobs, risk_jobs, market_statistics)
 
 
 def find_job(name: str):

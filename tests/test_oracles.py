@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, duck_for, duck_rows, spark_rows
 
-MODULES = ("market_jobs", "quality_jobs", "series_jobs", "model_jobs", "feed_jobs", "history_jobs", "forecast_jobs")
+MODULES = ("market_jobs", "quality_jobs", "series_jobs", "model_jobs", "feed_jobs", "history_jobs", "forecast_jobs", "risk_jobs")
 
 # Values rounded after an average can differ by one unit in the last place
 # when the exact average sits on a rounding midpoint.
