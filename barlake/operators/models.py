@@ -126,6 +126,7 @@ class DirectionModel:
         index-0 class carries zeros.
         """
         coef = self.model.coefficientMatrix.toArray()
+        coef[:, 0] -= coef[:, 1:].sum(axis=1)  # from distances to the open back to prices
         intercepts = self.model.interceptVector.toArray()
         rows = []
         if self.model.numClasses == 2 and coef.shape[0] == 1:
@@ -140,7 +141,12 @@ class DirectionModel:
 
 
 def price_vector(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", array_to_vector(F.array(*PRICE_FEATURES)))
+    """The open, and how far high, low and close lie from it.
+
+    A linear model of these is one of the four prices too, but the prices of a
+    bar are almost equal, and apart they need more steps to fit.
+    """
+    return df.withColumn("features", array_to_vector(F.array("open", *[F.col(c) - F.col("open") for c in PRICE_FEATURES[1:]])))
 
 
 def _has_nan_price() -> Column:

@@ -26,12 +26,15 @@ The same plan runs at every size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.labels import price_direction
 from barlake.functions.returns import RETURN_SCALE, round_half_away
 from barlake.operators.bars import BAR_COLUMNS, PRICE_COLUMNS, keyed_bars
+from barlake.session import materialize_small
 
 # Row order inside a ticker: the date, then the bar's own values as tie-breaks.
 ORDER_COLUMNS = ("date", "close", "open", "high", "low", "volume")
@@ -123,7 +126,8 @@ def _collapsed_lags(
     no task holds a large group of copies.
     """
     cols = bars.columns
-    distinct = bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Stored once: the bucket ends, the windows and the further copies all read it.
+    distinct = materialize_small(bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")), "counted-bars")
     first = distinct.select(*cols, F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(n)).cast("int")))).select(*cols)
     lagged = _window_lags(first, value, n, prefix, bucket, marker)
 
@@ -160,15 +164,17 @@ def ordered_lags(
     return lags(bars, value, n, prefix, bucket, marker)
 
 
-def prev_close(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
+def prev_close(bars: DataFrame, bucket: str | None = "year", columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
     """Keyed bars plus ``prev_close``: the previous row's close, 0 on a ticker's first row.
 
+    ``columns`` names the bar columns to keep, date, ticker and close among them.
+
     A NULL or NaN previous close is kept as it is; only "no previous row" is 0.
     """
-    keyed = keyed_bars(bars).select(*BAR_COLUMNS)
+    keyed = keyed_bars(bars).select(*columns)
     lagged = ordered_lags(keyed, "close", 1, prefix="_prev_", bucket=bucket, marker="_has_prev")
     return lagged.select(
-        *BAR_COLUMNS,
+        *columns,
         F.when(F.col("_has_prev"), F.col("_prev_1")).otherwise(F.lit(0.0)).alias("prev_close"),
     )
 
@@ -183,9 +189,9 @@ def label_directions(with_prev: DataFrame) -> DataFrame:
     return require_prev_close(with_prev).withColumn("direction", price_direction("close", "prev_close"))
 
 
-def labelled_bars(bars: DataFrame, bucket: str | None = "year") -> DataFrame:
+def labelled_bars(bars: DataFrame, bucket: str | None = "year", columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
     """Bars with a usable previous close and their label."""
-    return label_directions(prev_close(bars, bucket))
+    return label_directions(prev_close(bars, bucket, columns))
 
 
 def close_lags(bars: DataFrame, n: int = SMA_WINDOW, bucket: str | None = "year") -> DataFrame:
@@ -258,7 +264,7 @@ def close_to_close_return(bars: DataFrame, bucket: str | None = "year") -> DataF
     or when the close is NULL; NaN propagates. The companion of the
     open-to-close daily return.
     """
-    with_prev = prev_close(bars, bucket)
+    with_prev = prev_close(bars, bucket, ("date", "ticker", "close"))
     prev = F.when(F.col("prev_close") != 0, F.col("prev_close"))
     raw = F.try_divide(F.col("close") - prev, prev) * F.lit(100.0)
     return with_prev.select(

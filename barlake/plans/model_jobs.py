@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barlake.operators import features, models, series
 from barlake.plans.catalog import Tables
 from barlake.plans.series_jobs import CURRENT_SMA_SQL, SMA_ROWS_SQL, TICKER_INDEX_SQL, duck_split
-from barlake.session import cut_lineage, work_root
+from barlake.session import cut_lineage, materialize_small, work_root
 
 DEFAULT_SEED = 42
 
@@ -218,15 +218,17 @@ class DirectionRun:
 def build_direction_classifier(bars: DataFrame, seed: int = DEFAULT_SEED) -> DirectionRun:
     """Label, index labels on all labelled rows, split 70 / 30, fit, score, evaluate."""
     labelled = series.labelled_bars(bars)
-    # The labelled rows feed the index, the fit and the scoring: computed once.
-    priced = cut_lineage(
+    # The labelled rows feed the index, the fit and the scoring: computed once. Files of
+    # even size give each of the optimiser's many steps as few tasks as the data needs.
+    priced = materialize_small(
         labelled.where(
             F.col("open").isNotNull()
             & F.col("high").isNotNull()
             & F.col("low").isNotNull()
             & F.col("close").isNotNull()
             & F.col("direction").isNotNull()
-        ).select("ticker", "date", "open", "high", "low", "close", "direction")
+        ).select("ticker", "date", "open", "high", "low", "close", "direction").hint("rebalance"),
+        "labelled-bars",
     )
     index = features.direction_index(priced)
     # At most three labels reach the driver, in index order.

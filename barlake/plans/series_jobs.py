@@ -70,7 +70,7 @@ ROWS_WITH_PREV_CLOSE_SQL = f"SELECT * FROM {_PREV} p WHERE prev_close IS NOT NUL
 
 def price_direction(spark: SparkSession, folder: str) -> DataFrame:
     """UP / DOWN / UNCHANGED against the previous close."""
-    return series.labelled_bars(Tables(spark, folder).bars()).select(
+    return series.labelled_bars(Tables(spark, folder).bars(), columns=("date", "ticker", "close")).select(
         "ticker", "date", "close", "prev_close", "direction"
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import parse_bar_date
 from barlake.operators import market
+from barlake.operators.bars import RAW_BAR_SCHEMA_DDL
 from fixtures import by_key, column, edge_bars, with_parsed
 
 
@@ -115,3 +116,10 @@ def test_monthly_bars_pass_over_missing_values(spark):
     ddl = "date string, ticker string, open double, high double, low double, close double, volume bigint"
     found = monthly_bars(typed_bars(spark.createDataFrame(rows, ddl))).orderBy("month").collect()
     assert [tuple(r)[2:] for r in found] == [(3.0, 5.0, 0.5, 4.0, 15, 3), (None, None, None, None, None, 1)]
+
+
+def test_a_ticker_with_nan_values_ranks_as_most_traded(spark):
+    """NaN counts as larger than any number and NULL as smaller, as in any descending sort."""
+    rows = [("2020-01-02", name, 1.0, 1.0, 1.0, close, 10) for name, close in [("A", 5.0), ("B", float("nan")), ("C", None)]]
+    ranked = market.most_traded(with_parsed(spark.createDataFrame(rows, RAW_BAR_SCHEMA_DDL)), 3)
+    assert [r["ticker"] for r in ranked.collect()] == ["B", "A", "C"]

@@ -57,13 +57,15 @@ def test_residuals_sum_to_zero_per_ticker(spark, sf_small):
 
 def test_held_out_metrics(spark, sf_small):
     m = model_jobs.regression_metrics(spark, sf_small).first()
-    assert m["test_rows"] > 0 and 0 <= m["rmse"] and m["r2"] <= 1
+    assert m["test_rows"] > 0 and m["rmse"] > 0
+    assert 0.95 < m["r2"] < 1  # closes stay near their ten-day average
 
 
 def test_direction_classifier(spark, sf_small):
     run = model_jobs.build_direction_classifier(Tables(spark, sf_small).bars(), seed=42)
     acc = run.accuracy.first()
-    assert 0.0 <= acc["accuracy"] <= 1.0
+    most_common = run.predictions.groupBy("direction").count().agg(F.max("count")).first()[0] / run.predictions.count()
+    assert most_common < acc["accuracy"] < 1.0
     assert acc["test_error"] == pytest.approx(1.0 - acc["accuracy"])
     preds = run.predictions.select("probability", "predicted_direction", "prediction").collect()
     labels = set(run.model.labels)
@@ -72,3 +74,8 @@ def test_direction_classifier(spark, sf_small):
         assert r["predicted_direction"] in labels
     terms = run.model.terms(spark).collect()
     assert len(terms) == 5 * len(run.model.labels)
+    # the terms, in prices, give back the probabilities
+    weights = np.array([[t["estimate"] for t in terms if t["direction"] == label] for label in run.model.labels])
+    for r in run.predictions.where("not isnan(open + high + low + close)").limit(50).collect():
+        scores = weights @ [1.0, r["open"], r["high"], r["low"], r["close"]]
+        assert np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum() == pytest.approx(np.array(r["probability"]), abs=1e-6)

@@ -103,7 +103,7 @@ def test_windows_are_partitioned(spark, sf_small):
 def test_lags_read_three_columns_and_equal_one_window(spark, sf_small):
     bars = Tables(spark, sf_small).bars()
     split = series.close_lags(bars)
-    assert "ReadSchema: struct<date:string,ticker:string,close:double>" in split._jdf.queryExecution().explainString(
+    assert "ReadSchema: struct<date:date,ticker:string,close:double,_copies:bigint>" in split._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     plain = series.close_lags(bars, bucket=None)
@@ -139,3 +139,10 @@ def test_default_plan_equals_one_window_on_copies(spark):
     folded = series.sma_rows(bars)
     plain = series.sma_rows(bars, bucket=None)
     assert folded.exceptAll(plain).count() == 0 and plain.exceptAll(folded).count() == 0
+
+
+def test_lags_read_the_feed_once(spark, sf_tiny):
+    """The windows read the stored table of distinct bars, not the feed again."""
+    bars = Tables(spark, sf_tiny).bars()
+    for result in (series.prev_close(bars), series.sma_rows(bars)):
+        assert not set(result.inputFiles()) & set(bars.inputFiles())
