@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import sessions
+from barlake.operators import sessions, similarity
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import duck_return, typed_bars_sql
 
@@ -50,3 +50,21 @@ SELECT ticker, fall AS max_drawdown_pct,
        CASE WHEN fall > 0 THEN date END AS trough_date
 FROM f
 """
+
+
+def similar_tickers(
+    spark: SparkSession, folder: str, k: int = similarity.PARTNERS, min_dates: int = similarity.MIN_SHARED_DATES
+) -> DataFrame:
+    """For each ticker, the tickers whose daily returns move most like its own."""
+    return similarity.similar_tickers(Tables(spark, folder).bars(), k, min_dates)
+
+
+SIMILAR_TICKERS_SQL = f"""
+WITH r AS {_RETURNS},
+p AS (SELECT a.ticker, b.ticker AS similar_ticker, corr(a.r, b.r) AS correlation, count(*) AS shared_dates
+      FROM r a JOIN r b ON a.date = b.date AND a.ticker <> b.ticker GROUP BY ALL
+      HAVING count(*) >= 60 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, similar_ticker) AS INTEGER) AS rank,
+       similar_ticker, correlation, shared_dates
+FROM p QUALIFY rank <= 10
+"""

@@ -9,6 +9,7 @@ import pytest
 from barlake.operators.bar_versions import bar_versions, known_at
 from barlake.operators.bars import BAR_SCHEMA_DDL
 from barlake.operators.sessions import ewma_volatility, max_drawdown
+from barlake.operators.similarity import similar_tickers
 from barlake.operators.trades import trading_bursts, with_last_close
 
 UTC = datetime.timezone.utc
@@ -94,3 +95,19 @@ def test_first_of_equal_drawdowns_counts(spark):
     row = max_drawdown(closes(spark, [(2, 50.0), (3, 100.0), (6, 100.0), (7, 50.0), (8, 80.0), (9, 50.0)])).first()
     assert (row.max_drawdown_pct, row.peak_date.day, row.trough_date.day) == (50.0, 3, 7)
     assert tuple(max_drawdown(closes(spark, [(2, 1.0), (3, 2.0)])).first()) == ("A", 0.0, None, None)
+
+
+def test_partners_are_the_same_however_tickers_are_dealt(spark):
+    source = random.Random(8)
+    market = [source.gauss(0, 2) for _ in range(80)]
+    rows = []
+    for number in range(12):  # the last one never moves, and every other one misses the first days
+        for i, common in enumerate(market[number % 2 * 15 :]):
+            change = 1.0 if number == 11 else round(common * number / 5 + source.gauss(0, 2), 2)
+            rows.append((datetime.date(2025, 1, 1) + datetime.timedelta(days=i + number % 2 * 15), f"T{number:02}", 100.0, None, None, 100.0 + change, 1))
+    bars = spark.createDataFrame(rows, BAR_SCHEMA_DDL)
+    whole, dealt = ([tuple(r) for r in similar_tickers(bars, 3, block_size=size).orderBy("ticker", "rank").collect()] for size in (100, 3))
+    assert [r[:3] + r[4:] for r in whole] == [r[:3] + r[4:] for r in dealt]
+    assert len(whole) == 11 * 3 and "T11" not in {r[2] for r in whole}
+    assert {r[4] for r in whole} == {65, 80}
+    assert similar_tickers(bars, 3, min_dates=81).count() == 0
