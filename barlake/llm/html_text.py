@@ -23,9 +23,11 @@ from barlake.llm.labelled_blocks import LABELLED_PAGES
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|title|template|noscript|textarea|iframe|svg|select|button|object|math|canvas"
+#: Quotes matter only at the start of a value: in ``title=don't`` there is just an apostrophe.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|=|[^>=])*+"""
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b{ATTRIBUTES}>.*?(?:</(?P=silent)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 #: Tags that leave the surrounding text in one block.
@@ -41,16 +43,29 @@ FURNITURE_WORDS = frozenset(
     " alert complementary contentinfo search".split()
 )
 MAIN_TAGS = frozenset(["article", "main"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: Furniture by their nature, however much text they hold.
+NEVER_WRAPPERS = frozenset("nav footer aside menu dialog comment comments disqus".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
+@dataclass
+class Furniture:
+    """An element that looks like page furniture, unless the page's main text lies in it."""
+
+    can_wrap: bool
+    holds_main: bool = False
+    words: int = 0
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
-    furniture: bool
+    inside: tuple[Furniture, ...]
     main: bool
     marked: bool
+    furniture: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -71,10 +86,27 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     return not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def _mark_furniture(blocks: list[tuple[Block, str]]) -> None:
+    """Mark the blocks inside furniture, leaving out elements that wrap the main text.
+
+    Layouts put whole pages in a form, or in an element named after the sidebar
+    beside the text. Such an element holds the main element, or most of the
+    page's words outside links.
+    """
+    total = 0
+    for block, text in blocks:
+        words = max(0, text.count(" ") + 1 - block.linked)
+        total += words
+        for element in block.inside:
+            element.words += words
+    for block, _ in blocks:
+        block.furniture = not all(element.can_wrap and (element.holds_main or 2 * element.words > total) for element in block.inside)
+
+
 def page_blocks(html: str) -> list[tuple[Block, str]]:
     """The non-empty text blocks of a page, in order, with their texts."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, inside furniture, inside the main element
+    open_tags: list[tuple[str, tuple[Furniture, ...], bool]] = []  # tag, furniture around it, inside the main element
     links, marked, fresh, at = 0, False, True, 0
 
     def add(text: str) -> None:
@@ -82,8 +114,8 @@ def page_blocks(html: str) -> list[tuple[Block, str]]:
         if fresh:
             if not text.strip():
                 return
-            _, furniture, main = open_tags[-1] if open_tags else ("", False, False)
-            blocks.append(Block(furniture, main, marked))
+            _, around, main = open_tags[-1] if open_tags else ("", (), False)
+            blocks.append(Block(around, main, marked))
             fresh = False
         decoded = unescape(text)
         blocks[-1].parts.append(decoded)
@@ -109,14 +141,26 @@ def page_blocks(html: str) -> list[tuple[Block, str]]:
             if depth is not None:
                 del open_tags[depth:]
         elif tag not in VOID:
-            _, furniture, main = open_tags[-1] if open_tags else ("", False, False)
+            parent, around, main = open_tags[-1] if open_tags else ("", (), False)
             marked = "data-main" in found["attributes"]
+            furniture = _is_furniture(tag, found["attributes"])
+            if tag == "main" or tag == "h1" and main:
+                outer = next(inside for name, inside, _ in [*open_tags, (tag, around, main)] if name in MAIN_TAGS)
+                for element in outer:
+                    element.holds_main = True
+            if tag in HEADINGS and parent == "header" and main:
+                around = around[:-1]  # the headline of an article stands in its own header
+            if furniture:
+                kinds = {tag, *re.split(r"[^a-z]+", found["attributes"].lower())}
+                around = (*around, Furniture(can_wrap=tag != "header" and NEVER_WRAPPERS.isdisjoint(kinds)))
             # paragraphs and list items close by themselves, so they don't nest
-            if tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or _is_furniture(tag, found["attributes"]):
-                open_tags.append((tag, furniture or _is_furniture(tag, found["attributes"]), main or tag in MAIN_TAGS))
+            if tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or furniture:
+                open_tags.append((tag, around, main or tag in MAIN_TAGS))
     if at < len(html):
         add(html[at:])
-    return [(block, text) for block in blocks if (text := block.text())]
+    found = [(block, text) for block in blocks if (text := block.text())]
+    _mark_furniture(found)
+    return found
 
 
 def block_features(blocks: list[tuple[Block, str]]) -> np.ndarray:
