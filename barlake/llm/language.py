@@ -23,8 +23,6 @@ from barlake.llm.html_text import main_text
 from barlake.session import materialize_small
 
 BUCKETS = 1 << 14
-#: At most so many languages, the most frequent labels, are told apart.
-MAX_LANGUAGES = 200
 #: Triples overlap, so a text never counts as more than this many independent ones.
 INDEPENDENT_TRIPLES = 100
 #: Pages that a level's parent is worth when their languages are averaged.
@@ -57,13 +55,12 @@ def train_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     ``docs`` needs lang and text; rows without either are ignored. All rows
     are counted on the executors. Only the sums, one row of buckets for each
-    language, reach the driver.
+    language, reach the driver: 128 kB for each language that occurs.
     """
     labelled = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    frequent = [row["lang"] for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    counted = labelled.where(F.col("lang").isin(frequent)).mapInArrow(_count_triples, "lang string, bucket bigint, n bigint")
+    counted = labelled.mapInArrow(_count_triples, "lang string, bucket bigint, n bigint")
     sums = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pydict()
-    languages = sorted(frequent)
+    languages = sorted(set(sums["lang"]))
     counts = np.full((len(languages), BUCKETS), 0.5)
     place = {lang: i for i, lang in enumerate(languages)}
     counts[[place[lang] for lang in sums["lang"]], sums["bucket"]] += sums["n"]
@@ -78,6 +75,11 @@ def _normalised(scores: Column) -> Column:
     )
 
 
+def _declared() -> Column:
+    """The language a page's markup names, empty if none."""
+    return F.lower(F.regexp_extract(F.coalesce(F.col("html").cast("string"), F.lit("")), DECLARED, 1))
+
+
 def _text_evidence(pages: DataFrame, likelihoods: np.ndarray) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +90,7 @@ def _text_evidence(pages: DataFrame, likelihoods: np.ndarray) -> DataFrame:
                 scores.append(weight * (likelihoods @ np.bincount(found, minlength=BUCKETS)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(scores, pa.list_(pa.float64()))], ["page_id", "url", "declared", "scores"])
 
-    declared = F.lower(F.regexp_extract(F.coalesce(F.col("html").cast("string"), F.lit("")), DECLARED, 1))
-    columns = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), declared.alias("declared"))
+    columns = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"), _declared().alias("declared"))
     return columns.mapInArrow(read, "page_id bigint, url string, declared string, scores array<double>")
 
 
@@ -107,9 +108,13 @@ def identify_languages(pages: DataFrame, languages: list[str], likelihoods: np.n
     ``pages`` needs page_id, url and html. text_lang is the language by text
     alone, and lang the one by all evidence. A page without text, declaration
     or address gets the language most pages have. Ties go to the language
-    first in the alphabet.
+    first in the alphabet. Without any known languages, text_lang, lang and
+    probability are null.
     """
     k = len(languages)
+    if not k:
+        unknown = [F.lit(None).cast(t).alias(name) for name, t in [("text_lang", "string"), ("lang", "string"), ("probability", "double")]]
+        return pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.nullif(_declared(), F.lit("")).alias("declared"), *unknown)
     names = F.array(*[F.lit(lang) for lang in languages])
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
     read = materialize_small(_text_evidence(pages, likelihoods).withColumn("shares", _normalised(F.col("scores"))), "page-languages")
