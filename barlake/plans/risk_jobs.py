@@ -1,12 +1,14 @@
-"""Jobs that measure how risky each ticker has been."""
+"""Jobs that measure how risky each ticker has been, and the market to compare it with."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import sessions, similarity
+from barlake.operators import market_index, sessions, similarity
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import duck_return, typed_bars_sql
+from barlake.session import materialize_small, work_root
+from barlake.sources.sinks import write_parquet
 
 _BARS = typed_bars_sql()
 _CLOSES = f"""
@@ -68,3 +70,28 @@ SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY correlation
        similar_ticker, correlation, shared_dates
 FROM p QUALIFY rank <= 10
 """
+
+
+def liquid_market_index(spark: SparkSession, folder: str, n: int = market_index.MEMBERS, output: str | None = None) -> DataFrame:
+    """The daily level of an index of the ``n`` tickers most traded in the month before.
+
+    Each month's members are written to ``members`` and the levels to ``index``
+    under ``output`` (by default a new work folder), replacing earlier output.
+    """
+    out = output or work_root(spark, "liquid_market_index")
+    traded = materialize_small(market_index.traded_sessions(Tables(spark, folder).bars()), "traded-sessions")
+    write_parquet(market_index.monthly_members(traded, n), f"{out}/members")
+    write_parquet(market_index.index_levels(traded, spark.read.parquet(f"{out}/members")), f"{out}/index")
+    return spark.read.parquet(f"{out}/index")
+
+
+LIQUID_MARKET_INDEX_SQL = f"""
+WITH s AS (SELECT ticker, date, max(close) AS close, max(coalesce(volume, 0)) AS volume FROM {_BARS} b
+           WHERE ticker IS NOT NULL AND date IS NOT NULL AND close > 0 AND NOT isnan(close) GROUP BY ALL),
+m AS (SELECT ticker, date_trunc('month', date) + INTERVAL 1 MONTH AS month, sum(close * volume) AS traded FROM s GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY month ORDER BY traded DESC, ticker) <= 50),
+r AS (SELECT ticker, date, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS r FROM s),
+d AS (SELECT date, count(*) AS members, avg(r) AS index_return
+      FROM r JOIN m ON r.ticker = m.ticker AND date_trunc('month', r.date) = m.month WHERE r IS NOT NULL GROUP BY date)
+SELECT *, 100 * exp(sum(ln(1 + index_return)) OVER (ORDER BY date)) AS index_level FROM d
+"""

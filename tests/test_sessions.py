@@ -8,6 +8,7 @@ import pytest
 
 from barlake.operators.bar_versions import bar_versions, known_at
 from barlake.operators.bars import BAR_SCHEMA_DDL
+from barlake.operators.market_index import index_levels, monthly_members, traded_sessions
 from barlake.operators.sessions import ewma_volatility, max_drawdown
 from barlake.operators.similarity import similar_tickers
 from barlake.operators.trades import trading_bursts, with_last_close
@@ -111,3 +112,15 @@ def test_partners_are_the_same_however_tickers_are_dealt(spark):
     assert len(whole) == 11 * 3 and "T11" not in {r[2] for r in whole}
     assert {r[4] for r in whole} == {65, 80}
     assert similar_tickers(bars, 3, min_dates=81).count() == 0
+
+
+def test_index_members_come_from_the_month_before(spark):
+    def bar(month, day, ticker, close, volume):
+        return (datetime.date(2025, month, day), ticker, 1.0, None, None, close, volume)
+
+    rows = [bar(1, 2, "A", 10.0, 9), bar(1, 2, "B", 10.0, 9), bar(1, 2, "C", 10.0, None), bar(2, 3, "A", 11.0, 1), bar(2, 3, "B", 5.0, 7), bar(2, 4, "A", 22.0, 1), bar(4, 1, "B", 9.0, 1)]
+    sessions = traded_sessions(spark.createDataFrame(rows + rows[:1], BAR_SCHEMA_DDL))
+    members = monthly_members(sessions, 1)
+    assert sorted((r.month.month, r.ticker) for r in members.collect()) == [(2, "A"), (3, "B"), (5, "B")]
+    got = [(r.date.day, r.members, r.index_level) for r in index_levels(sessions, members).orderBy("date").collect()]
+    assert got == [(3, 1, pytest.approx(110.0)), (4, 1, pytest.approx(220.0))]
