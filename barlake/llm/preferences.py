@@ -17,12 +17,18 @@ TURN_START, TURN_HEAD_END, TURN_END = "<|", "|>\n", "<|end|>\n"
 LEARNED_ROLE = "assistant"
 
 
+def _unmarked(text: Column) -> Column:
+    """A text in which no turn can start or end: ``<|`` is written with a backslash between."""
+    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
+
 def _head(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_START), turn["role"], F.lit(TURN_HEAD_END))
+    role = F.replace(_unmarked(turn["role"]), F.lit("|>"), F.lit("|\\>"))
+    return F.concat(F.lit(TURN_START), role, F.lit(TURN_HEAD_END))
 
 
 def _body(turn: Column) -> Column:
-    return F.concat(turn["text"], F.lit(TURN_END))
+    return F.concat(_unmarked(turn["text"]), F.lit(TURN_END))
 
 
 def render(turns: Column) -> Column:
@@ -52,10 +58,13 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     Null roles and texts count as empty, and turns with equal numbers are
     ordered by role and text. Where one conversation is missing, or both are
     equal, a completion is empty. Each pair is one training example, so its
-    turns are gathered in one row.
+    turns are gathered in one row. A turn without a pair_id is a pair of its
+    own, with the other side empty. A turn whose ``chosen`` is null belongs to
+    neither side. Turn marks inside roles and texts are escaped.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    pairs = turns.groupBy("pair_id").agg(
+    alone = F.when(F.col("pair_id").isNull(), F.monotonically_increasing_id())
+    pairs = turns.select("pair_id", "chosen", "turn", "role", "text", alone.alias("alone")).groupBy("pair_id", "alone").agg(
         F.sort_array(F.collect_list(F.when(F.col("chosen"), turn))).alias("a"), F.sort_array(F.collect_list(F.when(~F.col("chosen"), turn))).alias("b")
     )
     same = F.zip_with("a", "b", lambda a, b: F.coalesce((a["role"] == b["role"]) & (a["text"] == b["text"]), F.lit(False)))

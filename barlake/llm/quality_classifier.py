@@ -108,27 +108,31 @@ def held_out(doc_id: Column) -> Column:
 
 def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [text_features(text.as_py()) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["positive", "features"])
+        rows = [text_features(text.as_py()) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float64()))], ["id", "positive", "features"])
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on samples chosen by a hash of the ids.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, positive_sample: int = POSITIVE_SAMPLE, unlabelled_sample: int = UNLABELLED_SAMPLE) -> QualityModel:
+    """Fit on samples chosen by a hash of the ids, at most so many of each kind.
 
     ``labels`` needs doc_id and quality (1 is good); held-out rows are not
     read. The class prior is the share of good ones among the labelled rows.
+    An id that several rows share gives one row to the fit. Without a good
+    labelled document the model has no weights, and all scores are 0.5.
     """
     learn = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     counted = learn.agg(F.avg((F.col("quality") == 1).cast("double")).alias("prior")).first()
     order = F.xxhash64(F.col("doc_id").cast("bigint"), F.lit(5))
     good = learn.where("quality = 1").select(F.col("doc_id").cast("bigint").alias("chosen"), F.lit(True).alias("positive"), order.alias("o"))
     any_text = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("chosen"), F.lit(False).alias("positive"), order.alias("o"))
-    chosen = good.orderBy("o").limit(POSITIVE_SAMPLE).unionByName(any_text.orderBy("o").limit(UNLABELLED_SAMPLE)).drop("o")
+    chosen = good.distinct().orderBy("o").limit(positive_sample).unionByName(any_text.distinct().orderBy("o").limit(unlabelled_sample)).drop("o")
     rows = (
         docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
         .join(F.broadcast(chosen), F.col("id") == F.col("chosen"))  # at most the two sample sizes
-        .select("positive", "text")
-        .mapInArrow(_feature_batches, "positive boolean, features array<double>")
+        .select("id", "positive", "text")
+        .mapInArrow(_feature_batches, "id bigint, positive boolean, features array<double>")
+        .groupBy("id", "positive")
+        .agg(F.min("features").alias("features"))
         .toArrow()
     )
     positive = rows["positive"].to_numpy(zero_copy_only=False).astype(bool)
@@ -157,8 +161,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` whose quality score reaches the threshold, with all their columns."""
-    scored = score_quality(docs, fit_quality_model(docs, labels))
+    """The rows of ``docs`` whose quality score reaches the threshold, with all their columns.
+
+    Without a good labelled document nothing can be judged, and all rows stay.
+    """
+    model = fit_quality_model(docs, labels)
+    if not model.weights.any():
+        return docs
+    scored = score_quality(docs, model)
     return scored.where(F.col("quality_score") >= threshold).drop("quality_score")
 
 
