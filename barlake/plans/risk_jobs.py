@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import market_index, sessions, similarity
+from barlake.operators import market_index, series, sessions, similarity, trend
 from barlake.plans.catalog import Tables
 from barlake.plans.sql_text import duck_return, typed_bars_sql
 from barlake.session import materialize_small, work_root
@@ -95,3 +95,25 @@ d AS (SELECT date, count(*) AS members, avg(r) AS index_return
       FROM r JOIN m ON r.ticker = m.ticker AND date_trunc('month', r.date) = m.month WHERE r IS NOT NULL GROUP BY date)
 SELECT *, 100 * exp(sum(ln(1 + index_return)) OVER (ORDER BY date)) AS index_level FROM d
 """
+
+
+def sma_strategy_backtest(spark: SparkSession, folder: str, n: int = series.SMA_WINDOW) -> DataFrame:
+    """What holding each ticker only above its moving average earns, against always holding all tickers."""
+    closes = market_index.traded_sessions(Tables(spark, folder).bars())
+    return trend.compare_with_market(trend.trend_returns(closes, n))
+
+
+SMA_STRATEGY_BACKTEST_SQL = f"""
+WITH r AS (
+  SELECT lead(date) OVER w AS date, lead(close) OVER w / close - 1 AS r,
+         close > 1.000000001 * avg(close) OVER b AS held, count(*) OVER b AS earlier
+  FROM {_CLOSES} c
+  WINDOW w AS (PARTITION BY ticker ORDER BY date),
+         b AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)),
+d AS (SELECT date, count(*) AS tickers, count(*) FILTER (held) AS held, avg(r) AS market_return,
+             coalesce(avg(r) FILTER (held), 0) AS strategy_return
+      FROM r WHERE earlier = 10 AND date IS NOT NULL GROUP BY date)
+SELECT *, product(1 + market_return) OVER (ORDER BY date) AS market_value,
+       product(1 + strategy_return) OVER (ORDER BY date) AS strategy_value
+FROM d
+"""

@@ -5,7 +5,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from barlake.operators import trend
 from barlake.operators.bar_versions import bar_versions, known_at
 from barlake.operators.bars import BAR_SCHEMA_DDL
 from barlake.operators.market_index import index_levels, monthly_members, traded_sessions
@@ -124,3 +126,12 @@ def test_index_members_come_from_the_month_before(spark):
     assert sorted((r.month.month, r.ticker) for r in members.collect()) == [(2, "A"), (3, "B"), (5, "B")]
     got = [(r.date.day, r.members, r.index_level) for r in index_levels(sessions, members).orderBy("date").collect()]
     assert got == [(3, 1, pytest.approx(110.0)), (4, 1, pytest.approx(220.0))]
+
+
+def test_a_ticker_is_held_only_above_its_average(spark):
+    closes = {"UP": [10.0, 10.0, 11.0, 22.0], "FLAT": [5.0, 5.0, 5.0, 10.0], "NEW": [1.0, 2.0]}
+    rows = [(f"2024-01-0{day + 1}", ticker, close) for ticker, series in closes.items() for day, close in enumerate(series)]
+    sessions = spark.createDataFrame(rows, "date string, ticker string, close double").withColumn("date", F.to_date("date"))
+    found = trend.compare_with_market(trend.trend_returns(sessions, n=2)).collect()
+    assert [(str(r.date), r.tickers, r.held, r.market_return, r.strategy_return, r.market_value, r.strategy_value) for r in found] == [("2024-01-04", 2, 1, 1.0, 1.0, 2.0, 2.0)]
+    assert trend.compare_with_market(trend.trend_returns(sessions.where("false"))).count() == 0
