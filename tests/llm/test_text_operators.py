@@ -227,5 +227,6 @@ def test_operators_accept_empty_tables_and_odd_rows(spark, odd_docs, odd_rows, v
         assert quality_classifier.score_quality(docs, model).count() == n
         assert quality_rules.apply_quality_rules(docs).count() == n
         assert pseudonyms.pseudonymize(docs, "k").count() == n
-        assert mixing.mix_sources(docs).count() >= 0
+        mixed = {tuple(r) for r in mixing.mix_sources(docs).drop("copy").collect()}
+        assert mixed <= {tuple(r) for r in docs.collect()} and bool(mixed) == (n > 0)
         assert (packing.pack_documents(docs, vocabulary).count() > 0) == (n > 0)
