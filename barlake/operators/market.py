@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.returns import daily_return, round_half_away
+from barlake.functions.returns import RETURN_SCALE, daily_return, round_half_away
 from barlake.session import materialize_small
 
 MARKET_AVG_SCALE = 4
@@ -223,7 +223,9 @@ def market_beta(bars: DataFrame) -> DataFrame:
     """
     returns = with_daily_return(bars).where("date is not null and daily_return is not null and not isnan(daily_return)")
     returns = returns.select("date", "ticker", F.col("daily_return").alias("r"))
-    per_date = materialize_small(returns.groupBy("date").agg(F.avg("r").alias("m")), "market_mean_per_date")
+    # whole steps of the returns' last digit add up exactly, so equal means are equal numbers
+    steps = F.round(F.col("r") * 10**RETURN_SCALE)
+    per_date = materialize_small(returns.groupBy("date").agg((F.avg(steps) / 10**RETURN_SCALE).alias("m")), "market_mean_per_date")
     sums = (
         returns.where("ticker is not null")
         .join(per_date, "date")
@@ -234,16 +236,16 @@ def market_beta(bars: DataFrame) -> DataFrame:
             F.var_samp("m").alias("var"),
             F.avg("r").alias("mean_r"),
             F.avg("m").alias("mean_m"),
-            F.corr("r", "m").alias("corr"),
+            (F.stddev_samp("r") * F.stddev_samp("m")).alias("spread"),
             (F.min("m") < F.max("m")).alias("market_moves"),
             (F.min("r") < F.max("r")).alias("ticker_moves"),
         )
     )
-    beta = F.when(F.col("market_moves"), F.col("cov") / F.col("var"))
+    beta = F.when(F.col("market_moves"), F.try_divide("cov", "var"))
     return sums.withColumn("beta", beta).select(
         "ticker",
         "n",
         "beta",
         (F.col("mean_r") - F.col("beta") * F.col("mean_m")).alias("alpha"),
-        F.when(F.col("market_moves") & F.col("ticker_moves"), F.col("corr")).alias("correlation"),
+        F.when(F.col("market_moves") & F.col("ticker_moves"), F.try_divide("cov", "spread")).alias("correlation"),
     )

@@ -180,7 +180,7 @@ def market_beta(spark: SparkSession, folder: str) -> DataFrame:
 MARKET_BETA_SQL = f"""
 WITH r AS (SELECT * FROM (SELECT date, ticker, {duck_return()} AS r FROM {_BARS} b)
            WHERE date IS NOT NULL AND r IS NOT NULL AND NOT isnan(r)),
-m AS (SELECT date, avg(r) AS m FROM r GROUP BY date),
+m AS (SELECT date, avg(round(r * 10000)) / 10000 AS m FROM r GROUP BY date),
 s AS (SELECT ticker, count(*) AS n, covar_samp(r, m) / nullif(var_samp(m), 0) AS b, avg(r) AS ar, avg(m) AS am,
              min(m) < max(m) AS moves, min(r) < max(r) AS own, corr(r, m) AS c
       FROM r JOIN m USING (date) WHERE ticker IS NOT NULL GROUP BY ticker)

@@ -123,3 +123,18 @@ def test_a_ticker_with_nan_values_ranks_as_most_traded(spark):
     rows = [("2020-01-02", name, 1.0, 1.0, 1.0, close, 10) for name, close in [("A", 5.0), ("B", float("nan")), ("C", None)]]
     ranked = market.most_traded(with_parsed(spark.createDataFrame(rows, RAW_BAR_SCHEMA_DDL)), 3)
     assert [r["ticker"] for r in ranked.collect()] == ["B", "A", "C"]
+
+
+def test_market_beta_of_constant_returns(spark):
+    """Neither a ticker nor a market that never changes has a correlation."""
+
+    def betas(returns):
+        rows = [(f"2020-01-{day:02d}", name, 100.0, 0.0, 0.0, 100.0 + r, 1) for day, name, r in returns]
+        found = market.market_beta(with_parsed(spark.createDataFrame(rows, RAW_BAR_SCHEMA_DDL))).collect()
+        return {row["ticker"]: tuple(row)[1:] for row in found}
+
+    moving = betas([(1, "A", 1.0), (2, "A", 1.0), (3, "A", 1.0), (1, "B", 2.0), (2, "B", 4.0), (3, "B", 6.0)])
+    assert moving["A"] == pytest.approx((3, 0.0, 1.0, None)) and moving["B"] == pytest.approx((3, 2.0, -1.0, 1.0))
+    # every date's mean is 0.2, from three returns, one, and three again
+    still = betas([(1, "A", 0.1), (1, "B", 0.2), (1, "C", 0.3), (2, "A", 0.2), (3, "A", 0.3), (3, "A", 0.1), (3, "A", 0.2)])
+    assert still == {"A": (5, None, None, None), "B": (1, None, None, None), "C": (1, None, None, None)}
