@@ -182,6 +182,11 @@ def span_list(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of the documents table: counts and a digest of the known formats, and all spans."""
     found = scan_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{name}") for kind, name in enumerate(KINDS)]
+
+    def count(kind: int) -> Column:
+        # a second argument of the inner function would receive each span's place
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(len(KINDS))]
     known = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
     return found.select("doc_id", *counts[:3], F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"), counts[3])

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from barlake.llm.secret_scan import KINDS, matches, running_totals, scan_secrets, span_list
+from barlake.llm.secret_scan import KINDS, document_secrets, matches, running_totals, scan_secrets, span_list
 
 # Made-up keys; none of them opens anything.
 KEY = base64.b64encode(hashlib.sha256(b"made up").digest()).decode()
@@ -44,6 +44,16 @@ def test_secrets_are_found_where_they_stand(spark):
     assert scan_secrets(docs.where("doc_id < 0")).collect() == []
 
 
+def test_counts_of_each_kind(spark, tmp_path):
+    docs = spark.createDataFrame(list(TEXTS.items()), "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for row in document_secrets(spark, str(tmp_path)).collect():
+        spans = known_spans(TEXTS[row.doc_id] or "")
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(kind == k for _, kind, _ in spans) for k in range(3)]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans).encode()).hexdigest()
+        assert row.n_random == row.spans.count("random:")
+
+
 def test_random_strings_and_identifiers_are_told_apart(spark):
     names = ["getElementsByClassName", "MAX_CONNECTIONS_PER_HOST", "user_profile_image_settings", "12345678901234567890", "=" * 40]
     keys = [hashlib.sha256(bytes([i])).hexdigest()[:24].upper() for i in range(40)] + [base64.b64encode(hashlib.md5(bytes([i])).digest()).decode().strip("=") for i in range(40)]
