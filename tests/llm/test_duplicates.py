@@ -117,3 +117,10 @@ def test_equal_digests_of_different_texts_fail(spark):
 def test_empty_tables(odd_docs):
     none = odd_docs.where("false")
     assert near_duplicates.near_duplicate_groups(none).count() == exact_duplicates.exact_duplicate_groups(none).count() == 0
+
+
+def test_no_table_is_collected_to_be_broadcast(spark, odd_docs):
+    """All sides of the joins grow with the corpus, however small they are here."""
+    for found in (near_duplicates.near_duplicate_groups(odd_docs), near_duplicates.drop_near_duplicates(odd_docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
