@@ -77,6 +77,13 @@ def test_ticker_encoding_ramp(spark):
     assert enc["T5"] == (4.0, [0.0, 0.0, 0.0, 0.0])
 
 
+def test_encoding_needs_no_condition_for_each_slot(spark):
+    index = spark.range(3).selectExpr("cast(id AS double) AS i", "3 AS k")
+    encoded = features.one_hot(index, "i", "k", "slots")
+    assert [r["slots"] for r in encoded.orderBy("i").collect()] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
+    assert "transform" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_single_ticker_encodes_empty(spark):
     sma = series.sma_rows(with_parsed(ramp_bars(spark, tickers=1)))
     (row,) = features.ticker_encodings(sma).collect()
