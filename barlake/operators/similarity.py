@@ -3,7 +3,7 @@
 Each ticker becomes one row holding its dated returns, no longer than the
 calendar. Tickers are dealt into blocks, and each pair of blocks is compared in
 a task of its own: matrix products give the sums behind all correlations of
-the pair at once. A task returns only the best partners of each of its
+the pair at once, some days at a time, so that a long calendar needs no more memory. A task returns only the best partners of each of its
 tickers, so the pairs themselves are never written out.
 """
 
@@ -21,31 +21,44 @@ from barlake.session import materialize_small
 PARTNERS = 10
 MIN_SHARED_DATES = 60
 TICKERS_PER_BLOCK = 1024
+DAYS_AT_ONCE = 512
 #: Below this share of the squares, what is left of a variance is rounding.
 ROUNDING = 1e-15
 
 FOUND_SCHEMA = "ticker string, similar_ticker string, correlation double, shared_dates bigint"
 
 
-def _aligned(days: pa.ChunkedArray, returns: pa.ChunkedArray, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Returns by ticker and day, 0 where there is none, and where there is one."""
-    values, there = np.zeros((2, len(days), len(axis)))
-    for row, (own_days, own_returns) in enumerate(zip(days, returns, strict=True)):
-        at = np.searchsorted(axis, own_days.values.to_numpy())
-        values[row, at], there[row, at] = own_returns.values.to_numpy(), 1
+def _aligned(side: list[tuple[np.ndarray, np.ndarray]], axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Returns by ticker and day of the axis, 0 where there is none, and where there is one."""
+    values, there = np.zeros((2, len(side), len(axis)))
+    for row, (days, returns) in enumerate(side):
+        first, end = np.searchsorted(days, axis[0]), np.searchsorted(days, axis[-1], side="right")
+        at = np.searchsorted(axis, days[first:end])
+        values[row, at], there[row, at] = returns[first:end], 1
     return values, there
 
 
-def correlations(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pearson's correlation of all pairs over their shared days, NaN if one side is constant there, and the number of days."""
-    (x, in_x), (y, in_y) = left, right
-    n = in_x @ in_y.T
-    sum_x, sum_y = x @ in_y.T, in_x @ y.T
-    squares_x, squares_y = n * ((x * x) @ in_y.T), n * (in_x @ (y * y).T)
+def correlations(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pearson's correlation of all pairs over their shared days, NaN if one side is constant there, and the number of days.
+
+    Each side lists the days of its tickers, in order, and their returns.
+    """
+    axis = np.unique(np.concatenate([np.unique(np.concatenate([days for days, _ in side])) for side in (left, right)]))
+    n, sum_x, sum_y, squares_x, squares_y, products = np.zeros((6, len(left), len(right)))
+    for start in range(0, len(axis), DAYS_AT_ONCE):
+        (x, in_x), (y, in_y) = [_aligned(side, axis[start : start + DAYS_AT_ONCE]) for side in (left, right)]
+        n += in_x @ in_y.T
+        sum_x += x @ in_y.T
+        sum_y += in_x @ y.T
+        squares_x += (x * x) @ in_y.T
+        squares_y += in_x @ (y * y).T
+        products += x @ y.T
+    squares_x *= n
+    squares_y *= n
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
     varied = (spread_x > ROUNDING * squares_x) & (spread_y > ROUNDING * squares_y)
     scale = np.sqrt(np.where(varied, spread_x, 1)) * np.sqrt(np.where(varied, spread_y, 1))
-    return np.where(varied, (n * (x @ y.T) - sum_x * sum_y) / scale, np.nan), n
+    return np.where(varied, (n * products - sum_x * sum_y) / scale, np.nan), n
 
 
 def _comparer(partners: int, min_dates: int):
@@ -57,13 +70,12 @@ def _comparer(partners: int, min_dates: int):
 
     def compare(table: pa.Table) -> pa.Table:
         first, second = table["pair"][0].as_py().values()
-        axis = np.unique(np.concatenate([days.values.to_numpy() for days in table["days"]]))
         block = table["block"].to_numpy()
         sides = [table.filter(pa.array(block == side)) for side in (first, second)]
         names = [np.array(side["ticker"].to_pylist(), dtype=object) for side in sides]
         rows = []
         if len(names[0]) and len(names[1]):
-            found, dates = correlations(*[_aligned(side["days"], side["returns"], axis) for side in sides])
+            found, dates = correlations(*[[(d.values.to_numpy(), r.values.to_numpy()) for d, r in zip(side["days"], side["returns"], strict=True)] for side in sides])
             rows = best(*names, found, dates)
             if first != second:
                 rows += best(names[1], names[0], found.T, dates.T)
