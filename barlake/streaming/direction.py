@@ -31,6 +31,8 @@ from barlake.operators.series import ORDER_COLUMNS, label_directions, repeat_row
 from barlake.session import materialize_small
 from barlake.streaming.upsert_log import COMPACT_EVERY, UpsertLog
 
+#: A month's bars of one batch are written by so many tasks, and thus as so many files, at most.
+FILES_PER_MONTH = 4
 STORED_BARS_DDL = f"{BAR_SCHEMA_DDL}, copies bigint, month int, batch_id bigint"
 
 
@@ -70,6 +72,7 @@ class DirectionLabels:
         (
             counted.withColumn("month", F.year("date") * 100 + F.month("date"))
             .withColumn("batch_id", F.lit(batch_id))
+            .repartition("month", F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_MONTH)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id")
