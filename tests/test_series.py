@@ -84,6 +84,24 @@ def test_encoding_needs_no_condition_for_each_slot(spark):
     assert "transform" not in encoded._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_wide_arrays_are_written_from_sparse_vectors(spark):
+    """No row's array is put together from parts, which costs a pass over all slots for each."""
+    rows = [("2020-01-02", "A", 5.0, 4.0), ("2020-01-03", "A", 6.0, 0.0), ("2020-01-02", "B", 7.0, float("nan")), ("2020-01-02", "C", 8.0, 3.0)]
+    sma = spark.createDataFrame(rows, "date string, ticker string, close double, sma double")
+    built, encoded = features.sma_formula_features(sma), features.with_ticker_encoding(sma)
+    got = [(r["date"][-2:], r["ticker"], str(r["features"]), r["label"]) for r in built.orderBy("ticker", "date").collect()]
+    assert got == [
+        ("02", "A", "[4.0, 1.0, 0.0]", 5.0),
+        ("03", "A", "[0.0, 1.0, 0.0]", 6.0),
+        ("02", "B", "[nan, 0.0, 1.0]", 7.0),
+        ("02", "C", "[3.0, 0.0, 0.0]", 8.0),
+    ]
+    assert {(r["ticker"], *r["ticker_encoded"]) for r in encoded.collect()} == {("A", 1.0, 0.0), ("B", 0.0, 1.0), ("C", 0.0, 0.0)}
+    for wide in (built, encoded):
+        plan = wide._jdf.queryExecution().optimizedPlan().toString()
+        assert "array_repeat" not in plan and "concat" not in plan
+
+
 def test_single_ticker_encodes_empty(spark):
     sma = series.sma_rows(with_parsed(ramp_bars(spark, tickers=1)))
     (row,) = features.ticker_encodings(sma).collect()
